@@ -27,9 +27,14 @@ def oracle_names() -> list[str]:
     )
 
 
+def with_prelude(body: str) -> str:
+    """A full DuckDB statement: the shared prelude, then ``body``."""
+    return _read(PRELUDE).rstrip() + "\n" + body
+
+
 def oracle_statement(name: str) -> str:
     """Full DuckDB statement for one query: the shared prelude, then its body."""
-    return _read(PRELUDE).rstrip() + "\n" + _read(name)
+    return with_prelude(_read(name))
 
 
 def oracle_statements() -> dict[str, str]:

@@ -51,7 +51,6 @@ class LoadResult:
 def load_star(
     tables: FeedTables,
     location: str,
-    fact_files: int | None = None,
 ) -> LoadResult:
     """Build, write, validate and commit the star as a new version under ``location``.
 
@@ -63,7 +62,7 @@ def load_star(
     spark = tables.feed.sparkSession
     version = new_version()
     star = build_star(tables)
-    write_version(star, location, version, fact_files)
+    write_version(star, location, version)
     stored = read_star(spark, location, version)
     broken = (
         quality.star_constraint_check(stored).where(F.col("violations") > 0).collect()

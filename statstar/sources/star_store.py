@@ -7,9 +7,9 @@ newest committed version, so they always see one complete set: a run that
 stops half-way leaves an uncommitted folder that nobody reads, and a rerun
 simply commits a new, identical version.
 
-Facts are written clustered by indicator and year, the columns every
-analysis filters on, so row-group statistics let later scans skip most of
-the file.
+Facts are written sorted by indicator, year and id inside each file, so the
+row groups of every file cover narrow ranges of the columns every analysis
+filters on and their statistics let later scans skip most of the data.
 """
 
 from __future__ import annotations
@@ -39,22 +39,17 @@ def version_path(location: str, version: str, table: str | None = None) -> str:
     return os.path.join(base, table) if table else base
 
 
-def write_version(star: Star, location: str, version: str, fact_files: int | None = None) -> None:
+def write_version(star: Star, location: str, version: str) -> None:
     """Write the five tables into the (uncommitted) version folder.
 
-    Facts are range-partitioned on (indicator, year, id) before writing, so
-    each file holds a contiguous slice of indicators and years.
-    ``fact_files`` sets the number of fact files (default: the session's
-    shuffle partitions).
+    Fact files keep the partitioning of the id numbering (bounded chunks of
+    arrival order, so files are balanced whatever the key skew) and are
+    sorted by (indicator, year, id) inside, without another shuffle.
     """
-    spark = star.fact.sparkSession
-    parts = fact_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     for name in STAR_TABLES:
         table = star.table(name)
         if name == "fact_observation":
-            table = table.repartitionByRange(parts, "indicator_code", "year", "id").sortWithinPartitions(
-                "indicator_code", "year", "id"
-            )
+            table = table.sortWithinPartitions("indicator_code", "year", "id")
         table.write.mode("errorifexists").parquet(version_path(location, version, name))
 
 
@@ -64,10 +59,10 @@ def commit_version(spark: SparkSession, location: str, version: str) -> None:
     marker.write.mode("errorifexists").json(os.path.join(location, COMMITS, version))
 
 
-def write_star(star: Star, location: str, fact_files: int | None = None) -> str:
+def write_star(star: Star, location: str) -> str:
     """Write and commit the star as a new version under ``location``; returns the version."""
     version = new_version()
-    write_version(star, location, version, fact_files)
+    write_version(star, location, version)
     commit_version(star.fact.sparkSession, location, version)
     return version
 
