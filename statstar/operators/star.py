@@ -48,10 +48,16 @@ def dim_country(kept: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per area code of the kept lines, with the latest label.
 
     The name is the label on the kept line with the highest ``src_seq``.
-    Region and income group come from the metadata by exact code; both are
-    ``Unknown`` when the code is not listed, and listed nulls stay null.
     """
-    names = latest_area_names(kept)
+    return with_country_metadata(latest_area_names(kept), meta)
+
+
+def with_country_metadata(names: DataFrame, meta: DataFrame) -> DataFrame:
+    """Add region and income group to (country_code, country_name) rows.
+
+    They come from the metadata by exact code; both are ``Unknown`` when the
+    code is not listed, and listed nulls stay null.
+    """
     listed = meta.select(
         F.col("country_code").alias("_meta_code"),
         "region",

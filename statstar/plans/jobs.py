@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statstar.operators import analysis, feed_audit, panels, quality
 from statstar.operators.clean import kept_lines
 from statstar.operators.star import Star, build_star
+from statstar.plans import merge
 from statstar.plans.load import default_location, load_star
 from statstar.sources import views
 from statstar.sources.star_store import register_tables
@@ -342,3 +343,8 @@ def publish_benchmark_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_tables(spark, result.location, REPORTING_DATABASE, result.version)
     views.publish_benchmark_view(spark, REPORTING_DATABASE)
     return views.read_benchmark_view(spark)
+
+
+def incremental_star_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into a stored star in src_seq batches; return the final dim_country."""
+    return merge.incremental_star_merge(spark, tables_dir)
