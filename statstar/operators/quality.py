@@ -165,6 +165,48 @@ def coverage_all_indicators(star: Star) -> DataFrame:
     )
 
 
+def series_year_gaps(star: Star) -> DataFrame:
+    """Series (area, indicator, sex) whose observed years leave holes between first and last.
+
+    Years are made distinct per series first (a partial aggregate), then
+    counted; a series is listed when fewer years were observed than its
+    span holds.
+    """
+    years = star.fact.select("country_code", "indicator_code", "sex_code", "year").distinct()
+    spans = years.groupBy("country_code", "indicator_code", "sex_code").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("observed_years"),
+    )
+    missing = (F.col("last_year") - F.col("first_year") + 1 - F.col("observed_years")).cast("long")
+    return spans.withColumn("missing_years", missing).where(F.col("missing_years") > 0)
+
+
+def checkpoint_gaps(
+    star: Star, years: tuple[int, ...] = config.CHECKPOINT_YEARS, sex: str = config.TOTAL_SEX
+) -> DataFrame:
+    """Checkpoint years without a fact, per area and indicator that has facts of ``sex``.
+
+    Each (area, indicator) pair is expanded with the fixed list of
+    checkpoints and anti-joined with the (area, indicator, year) cells that
+    exist, so a later change between checkpoints can be read knowing which
+    decades were skipped.
+    """
+    facts = star.fact.where(F.col("sex_code") == F.lit(sex))
+    pairs = facts.select("country_code", "indicator_code").distinct()
+    wanted = pairs.select(
+        "country_code",
+        "indicator_code",
+        F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("missing_year"),
+    )
+    present = (
+        facts.where(F.col("year").isin(list(years)))
+        .select("country_code", "indicator_code", F.col("year").alias("missing_year"))
+        .distinct()
+    )
+    return wanted.join(present, ["country_code", "indicator_code", "missing_year"], "left_anti")
+
+
 def snapshot_check(
     star: Star, indicator: str = config.MORTALITY_INDICATOR, year: int = config.LATEST_YEAR
 ) -> DataFrame:

@@ -206,6 +206,16 @@ def coverage_all_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.coverage_all_indicators(_star(spark, tables_dir))
 
 
+def series_year_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with years missing between their first and last observation."""
+    return quality.series_year_gaps(_star(spark, tables_dir))
+
+
+def checkpoint_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkpoint years without a total fact, per area and indicator."""
+    return quality.checkpoint_gaps(_star(spark, tables_dir))
+
+
 # --- panels ---------------------------------------------------------------------------------
 
 
