@@ -8,7 +8,9 @@ chunks of a unique, numeric sequence column (``src_seq``): a chunk of width
 ``w`` can hold at most ``w`` rows because the sequence is unique.  Work inside
 a chunk is an ordinary window over at most ``w`` rows; the information that
 crosses chunk borders (row counts, last values, maxima) is first aggregated
-per chunk, scanned over the much smaller chunk table, and joined back.
+per chunk and scanned over the much smaller chunk table.  It then travels
+back as one marker row per chunk, unioned with the rows and sorted first in
+the chunk's window, so the rows are shuffled once and never joined.
 """
 
 from __future__ import annotations
@@ -70,27 +72,51 @@ def exclusive_scan(
     return t.withColumn(out_col, combined).drop("_scan_group", "_group_prefix", "_inner_prefix")
 
 
+def _with_markers(rows: DataFrame, markers: DataFrame, marker_values: dict[str, Column]) -> DataFrame:
+    """Union ``rows`` (``_marker`` = 1) with one marker row per group (``_marker`` = 0).
+
+    ``markers`` holds the group keys; ``marker_values`` fills the named row
+    columns of a marker, every other row column is null.
+    """
+    fields = {f.name: f.dataType for f in rows.schema.fields}
+    keys = set(markers.columns)
+    filled = markers.select(
+        *[
+            marker_values[c].cast(t).alias(c)
+            if c in marker_values
+            else (F.col(c) if c in keys else F.lit(None).cast(t).alias(c))
+            for c, t in fields.items()
+        ],
+        F.lit(0).alias("_marker"),
+    )
+    return rows.withColumn("_marker", F.lit(1)).unionByName(filled)
+
+
 def dense_ids(
     df: DataFrame, seq_col: str = "src_seq", id_col: str = "id", width: int = CHUNK_WIDTH
 ) -> DataFrame:
     """Number the rows 1..N densely in ``seq_col`` order (``seq_col`` unique, non-null).
 
-    Rows are counted per chunk (a partial aggregate), the counts are turned
-    into running offsets over the chunk table, and each row's id is its
-    chunk offset plus its position inside the chunk.  Only the chunk table
-    is scanned in order; the rows are shuffled once, by chunk.
+    Rows are counted per chunk (a partial aggregate over one narrow column),
+    the counts become running offsets over the chunk table, and each chunk's
+    offset joins its rows as a marker row.  One window per chunk then gives
+    every row its offset plus its position.
     """
     chunked = df.withColumn("_chunk", chunk_of(seq_col, width))
     counts = chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = exclusive_scan(counts, "_chunk", "_rows", "sum", "_offset").select(
         "_chunk", "_offset"
     )
-    in_chunk = Window.partitionBy("_chunk").orderBy(seq_col)
-    numbered = chunked.withColumn("_pos", F.row_number().over(in_chunk))
+    rows = chunked.withColumn("_offset", F.lit(None).cast("long"))
+    unioned = _with_markers(rows, offsets, {})
+    in_chunk = Window.partitionBy("_chunk").orderBy("_marker", seq_col)
+    numbered = unioned.withColumn("_base", F.first("_offset").over(in_chunk)).withColumn(
+        "_pos", F.row_number().over(in_chunk) - 1
+    )
     return (
-        numbered.join(offsets, "_chunk", "inner")
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_chunk", "_pos", "_offset")
+        numbered.where(F.col("_marker") == 1)
+        .withColumn(id_col, (F.col("_base") + F.col("_pos")).cast("long"))
+        .drop("_chunk", "_offset", "_marker", "_base", "_pos")
     )
 
 
@@ -111,6 +137,11 @@ def previous_values(
     ``lag(c).over(partitionBy(partition_cols).orderBy(*order_cols, seq_col))``
     but no task ever holds more than one chunk of one partition, however
     many rows a partition key carries.
+
+    Rows are grouped by (partition, order keys, chunk).  The last row of each
+    group (a ``max_by`` partial aggregate) is shifted by one group over the
+    small table of group tails; that carry enters its group as a marker row
+    sorted first, so a plain ``lag`` inside the group is right for every row.
     """
     partition_cols = list(partition_cols)
     order_cols = list(order_cols)
@@ -123,17 +154,14 @@ def previous_values(
     across = Window.partitionBy(*partition_cols).orderBy(*(order_cols + ["_chunk"]))
     carry = tails.select(*group_cols, F.lag("_last").over(across).alias("_carry"))
 
-    within = Window.partitionBy(*group_cols).orderBy(seq_col)
-    joined = chunked.join(carry, group_cols, "inner")
-    prev = F.when(F.row_number().over(within) == 1, F.col("_carry")).otherwise(
-        F.lag("_payload").over(within)
-    )
-    out = joined.withColumn("_prev", prev)
-    out = out.select(
-        *[c for c in df.columns],
+    unioned = _with_markers(chunked, carry, {"_payload": F.col("_carry")})
+    within = Window.partitionBy(*group_cols).orderBy("_marker", seq_col)
+    prev = F.lag("_payload").over(within)
+    out = unioned.withColumn("_prev", prev).where(F.col("_marker") == 1)
+    return out.select(
+        *df.columns,
         *[F.col("_prev")[c].alias(prefix + c) for c in value_cols],
     )
-    return out
 
 
 def running_max_before(
@@ -141,16 +169,19 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over all rows with a smaller ``seq_col``.
 
-    A global running maximum in arrival order, computed per chunk and carried
-    across chunks through the chunk table; null for the first row.
+    A global running maximum in arrival order: the maximum of all earlier
+    chunks (scanned over the chunk table) enters each chunk as a marker row
+    sorted first, and a bounded window inside the chunk does the rest; null
+    for the first row.
     """
     chunked = df.withColumn("_chunk", chunk_of(seq_col, width))
     chunk_max = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
     carry = exclusive_scan(chunk_max, "_chunk", "_chunk_max", "max", "_carry").select(
         "_chunk", "_carry"
     )
-    before = Window.partitionBy("_chunk").orderBy(seq_col).rowsBetween(
+    unioned = _with_markers(chunked, carry, {value_col: F.col("_carry")})
+    before = Window.partitionBy("_chunk").orderBy("_marker", seq_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    out = chunked.withColumn("_inner", F.max(value_col).over(before)).join(carry, "_chunk", "inner")
-    return out.withColumn(out_col, F.greatest("_carry", "_inner")).drop("_chunk", "_inner", "_carry")
+    out = unioned.withColumn(out_col, F.max(value_col).over(before)).where(F.col("_marker") == 1)
+    return out.drop("_chunk", "_marker")

@@ -101,14 +101,23 @@ def read_star(spark: SparkSession, location: str, version: str | None = None) ->
     )
 
 
-def register_tables(spark: SparkSession, location: str, database: str, version: str) -> None:
+def register_tables(
+    spark: SparkSession,
+    location: str,
+    database: str,
+    version: str,
+    database_location: str | None = None,
+) -> None:
     """Point catalog tables ``database.<table>`` at one stored version.
 
     Views defined over these tables (for reporting tools) then read whatever
     version the tables point at; re-pointing after a rebuild changes what
-    the views return without touching their definitions.
+    the views return without touching their definitions.  The database is
+    created at ``database_location`` when given (default: under the star
+    location), never in the session's default warehouse folder.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    db_path = (database_location or os.path.join(location, "_catalog", database)).replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{db_path}'")
     for name in STAR_TABLES:
         path = version_path(location, version, name).replace("'", "\\'")
         qualified = f"{database}.{name}"
