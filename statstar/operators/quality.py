@@ -344,37 +344,37 @@ def interval_consistency_audit(star: Star) -> DataFrame:
     )
 
 
-def key_violations(table: DataFrame, key: str) -> DataFrame:
-    """One row: rows whose key value also appears on another row (null keys included)."""
-    dupes = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return dupes.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
+def table_violations(table: DataFrame, key: str, required: tuple[str, ...]) -> DataFrame:
+    """One pass over a table: rows whose key also appears on another row, and null counts.
+
+    Rows are grouped by key (a partial aggregate that also counts the nulls
+    of each required column); the groups are then summed.  Returns one row
+    with ``key`` and ``not_null:<column>`` counts as columns.
+    """
+    per_key = table.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)],
+    )
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("key"),
+        *[
+            F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).cast("long").alias(f"not_null:{c}")
+            for i, c in enumerate(required)
+        ],
+    )
 
 
 def star_constraint_check(star: Star) -> DataFrame:
     """Key uniqueness and NOT NULL counts of the five tables; fourteen rows, 0 when valid."""
     parts = []
     for name in STAR_TABLES:
-        table = star.table(name)
-        key = TABLE_KEYS[name]
-        parts.append(
-            key_violations(table, key).select(
-                F.lit(name).alias("table_name"), F.lit("key").alias("rule"), "violations"
-            )
-        )
         required = REQUIRED_COLUMNS[name]
-        counts = table.agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(required)]
-        )
+        counts = table_violations(star.table(name), TABLE_KEYS[name], required)
+        rules = ["key", *[f"not_null:{c}" for c in required]]
         stacked = counts.select(
             F.explode(
                 F.array(
-                    *[
-                        F.struct(
-                            F.lit(f"not_null:{c}").alias("rule"),
-                            F.col(f"_null_{i}").alias("violations"),
-                        )
-                        for i, c in enumerate(required)
-                    ]
+                    *[F.struct(F.lit(r).alias("rule"), F.col(f"`{r}`").alias("violations")) for r in rules]
                 )
             ).alias("_r")
         )
@@ -382,7 +382,7 @@ def star_constraint_check(star: Star) -> DataFrame:
             stacked.select(
                 F.lit(name).alias("table_name"),
                 F.col("_r.rule").alias("rule"),
-                F.col("_r.violations").cast("long").alias("violations"),
+                F.col("_r.violations").alias("violations"),
             )
         )
     out = parts[0]
