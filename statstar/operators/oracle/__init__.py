@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: what each query returns, stated independently.
+"""Oracle SQL for DuckDB: what each query returns, stated independently of Spark.
 
 Each ``<query>.sql`` file holds the body of one statement over the input
 tables (indicator_feed, indicator_catalog, country_meta, domain_program);
@@ -19,7 +19,7 @@ def _read(name: str) -> str:
 
 
 def oracle_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have oracle SQL."""
     return sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
@@ -38,5 +38,5 @@ def oracle_statement(name: str) -> str:
 
 
 def oracle_statements() -> dict[str, str]:
-    """Full DuckDB statements of every query with reference SQL."""
+    """Full DuckDB statements of every query with oracle SQL."""
     return {name: oracle_statement(name) for name in oracle_names()}

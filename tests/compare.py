@@ -1,4 +1,4 @@
-"""Result comparison between Spark and DuckDB for the reference-SQL tests."""
+"""Result comparison between Spark and DuckDB for the oracle-SQL tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every query with oracle SQL returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def _tie_free(rows, columns):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", RUNNABLE)
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_oracle_sql(spark, data_dir, folder, name):
     tables_dir = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, tables_dir)
     spark_rows = [tuple(r) for r in df.collect()]
