@@ -162,16 +162,18 @@ def period_change(
 
 
 def period_change_all(star: Star, years: Sequence[int] = config.CHECKPOINT_YEARS) -> DataFrame:
-    """Checkpoint-to-checkpoint change of every (area, indicator, sex) series, unrounded."""
-    rows = (
-        star.fact_with_ids()
-        .where(F.col("year").isin(list(years)))
-        .select("id", "seq", "country_code", "indicator_code", "sex_code", "year", "value")
+    """Checkpoint-to-checkpoint change of every (area, indicator, sex) series, unrounded.
+
+    Only checkpoint-year facts are ordered; their ids come from the narrow
+    id numbering at the end.
+    """
+    rows = star.fact.where(F.col("year").isin(list(years))).select(
+        "seq", "country_code", "indicator_code", "sex_code", "year", "value"
     )
     with_prev = previous_values(
         rows, ["country_code", "indicator_code", "sex_code"], ["year"], "seq", ["value"]
     )
-    return with_prev.select(
+    return star.with_ids(with_prev).select(
         "id",
         "country_code",
         "indicator_code",

@@ -64,14 +64,18 @@ def revision_changes(star: Star) -> DataFrame:
 
     Only cells that carry a revision are ordered: the facts are semi-joined
     to those cells first, then the previous fact is found per cell in
-    bounded chunks.
+    bounded chunks.  Ids are attached last, to the revisions and their
+    predecessors only, from the narrow id numbering.
     """
-    facts = star.fact_with_ids().select("id", "seq", *GRAIN, "value", "obs_status")
+    facts = star.fact.select("seq", *GRAIN, "value", "obs_status")
     revised = F.col("obs_status") == F.lit(REVISED)
     cells = facts.where(revised).select(*GRAIN).distinct()
     in_cells = facts.join(cells, list(GRAIN), "left_semi")
-    with_prev = previous_values(in_cells, list(GRAIN), [], "seq", ["id", "value"])
-    return with_prev.where(revised).select(
+    with_prev = previous_values(in_cells, list(GRAIN), [], "seq", ["seq", "value"])
+    revisions = with_prev.where(revised)
+    with_id = star.with_ids(revisions)
+    ids = star.id_map().select(F.col("seq").alias("prev_seq"), F.col("id").alias("prev_id"))
+    return with_id.join(ids, "prev_seq", "left").select(
         "id",
         *GRAIN,
         "value",

@@ -269,17 +269,18 @@ def orphan_audit(star: Star) -> DataFrame:
 def orphan_facts(star: Star) -> DataFrame:
     """Each fact and dimension pair an inner join would drop: (id, check_type, code).
 
-    A null code never matches, so it is listed as unmatched.
+    A null code never matches, so it is listed as unmatched.  Orphans are
+    found by ``seq`` and only they are joined to the narrow id numbering.
     """
-    facts = star.fact_with_ids()
     parts = []
     for check, column, dim, key in REFERENCES:
         keys = star.table(dim).select(F.col(key).alias("_key"))
-        unmatched = facts.join(keys, F.col(column) == F.col("_key"), "left_anti")
+        unmatched = star.fact.join(keys, F.col(column) == F.col("_key"), "left_anti")
         parts.append(
-            unmatched.select("id", F.lit(check).alias("check_type"), F.col(column).alias("code"))
+            unmatched.select("seq", F.lit(check).alias("check_type"), F.col(column).alias("code"))
         )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    orphans = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return star.with_ids(orphans).select("id", "check_type", "code")
 
 
 def duplicate_grain_audit(star: Star) -> DataFrame:

@@ -125,6 +125,7 @@ class Star:
     ids_are_seq: bool = False
     country_names: DataFrame | None = None
     _numbered: DataFrame | None = field(default=None, repr=False)
+    _ids: DataFrame | None = field(default=None, repr=False)
 
     def fact_with_ids(self) -> DataFrame:
         """Facts with their dense ``id`` (and ``seq``)."""
@@ -134,6 +135,23 @@ class Star:
             self._numbered = dense_ids(self.fact, seq_col="seq", id_col="id")
         return self._numbered
 
+    def id_map(self) -> DataFrame:
+        """(seq, id) of every fact: the numbering alone, over one narrow column."""
+        if self.ids_are_seq:
+            return self.fact.select("seq", F.col("seq").alias("id"))
+        if self._ids is None:
+            self._ids = dense_ids(self.fact.select("seq"), seq_col="seq", id_col="id")
+        return self._ids
+
+    def with_ids(self, rows: DataFrame, seq_col: str = "seq", id_col: str = "id") -> DataFrame:
+        """Attach the fact id to a few rows that carry a fact's ``seq``.
+
+        Only the narrow id map is numbered and shuffled; the rows join it by
+        ``seq``.  Use this when a result holds a small part of the facts.
+        """
+        ids = self.id_map().select(F.col("seq").alias(seq_col), F.col("id").alias(id_col))
+        return rows.join(ids, seq_col, "inner")
+
     def fact_observation(self) -> DataFrame:
         """The stored fact table: ``id`` and the fact columns."""
         return self.fact_with_ids().select("id", *FACT_COLUMNS)
