@@ -283,7 +283,7 @@ def gender_gap_pairs(
     pairs = side(config.MALE, "male_value").join(side(config.FEMALE, "female_value"), keys)
     pairs = pairs.join(star.names(), "country_code", "inner")
     multiplicity = F.col("_male_value_n") * F.col("_female_value_n")
-    expanded = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), multiplicity.cast("int"))))
+    expanded = expand_copies(pairs, multiplicity)
     return expanded.select(
         "country_name",
         _round2("female_value").alias("female_rate"),
@@ -292,6 +292,35 @@ def gender_gap_pairs(
     ).orderBy(F.desc_nulls_last("gender_gap"), "country_name", "male_rate", "female_rate")
 
 
+# Most copies one array may hold while pairs are expanded.
+COPY_BLOCK = 4096
+
+
+def expand_copies(df: DataFrame, copies: Column, block: int = COPY_BLOCK) -> DataFrame:
+    """Repeat each row ``copies`` times without building a large array in one task.
+
+    A row first expands into blocks of ``b`` copies, where ``b`` is the
+    larger of ``block`` and the square root of its copies, so neither array
+    exceeds about ``sqrt(copies)`` elements; the blocks are spread over the
+    cluster by a hash of (row, block), then each block expands into its
+    copies.
+    """
+    n = copies.cast("long")
+    size = F.greatest(F.lit(block).cast("long"), F.ceil(F.sqrt(n)).cast("long"))
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.col("_size")).cast("long"))
+    with_blocks = (
+        df.withColumn("_n", n)
+        .where(F.col("_n") > 0)
+        .withColumn("_size", size)
+        .withColumn("_block", F.explode(blocks))
+    )
+    spread = with_blocks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_block")))
+    in_block = F.least(F.col("_size"), F.col("_n") - F.col("_block") * F.col("_size"))
+    return spread.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_block))
+    ).drop("_n", "_size", "_block", "_copy")
+
+
 def _sex_maxima(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         facts.where(F.col("sex_code").isin(config.FEMALE, config.MALE))

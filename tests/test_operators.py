@@ -213,3 +213,9 @@ def test_first_last_change_ties_and_zero_base(spark):
     ]
     row = analysis.first_last_change(_star(spark, rows), MORT, sex="_T").first()
     assert (row.first_value, row.last_value, row.pct_change) == (0.0, 6.0, None)
+
+
+def test_expand_copies_repeats_rows_exactly(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 0), ("c", 9), ("d", 10)], "k string, n long")
+    out = analysis.expand_copies(df, F.col("n"), block=4).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in out} == {"a": 1, "c": 9, "d": 10}
