@@ -54,8 +54,18 @@ class StreamPaths:
         )
 
 
-def kept_stream(spark: SparkSession, source_dir: str, schema: StructType, catalog: DataFrame,
-                max_files_per_trigger: int = 1) -> DataFrame:
+# Delivered files read per micro-batch: bounds the size of a batch when a
+# backlog has built up.
+MAX_FILES_PER_TRIGGER = 100
+
+
+def kept_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: StructType,
+    catalog: DataFrame,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
     """Streaming kept lines of a delivery folder, flagged ``_malformed``."""
     stream = (
         spark.readStream.schema(schema)
@@ -84,7 +94,7 @@ def start_feed_ingest(
     catalog: DataFrame,
     paths: StreamPaths,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """Start the fact and quarantine sinks; returns both streaming queries.
 
