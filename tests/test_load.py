@@ -84,3 +84,17 @@ def test_view_keeps_first_definition_and_follows_the_tables(spark):
     got = [(r.country_name, r.regional_avg) for r in views.read_benchmark_view(spark, view).collect()]
     assert got == [("Alpha", 10.0)]
     assert os.path.isdir(location)
+
+
+def test_stopped_run_is_invisible_until_a_rerun_commits(spark):
+    t = feeds.tables(spark, [feeds.line(1), feeds.line(2, area="BB: Beta")])
+    location = _location()
+    first = load_star(t, location).version
+    # A run that stopped after writing part of its tables: no commit marker.
+    star = build_star(feeds.tables(spark, [feeds.line(1)]))
+    star.dim_country.write.parquet(os.path.join(location, "v99999999T000000000000Z-stopped", "dim_country"))
+    assert committed_versions(spark, location) == [first]
+    assert read_star(spark, location).dim_country.count() == 2
+    second = load_star(t, location).version
+    assert committed_versions(spark, location) == sorted([first, second])
+    assert read_star(spark, location).fact_observation().count() == 2
