@@ -15,6 +15,7 @@ filters on and their statistics let later scans skip most of the data.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 import os
 import uuid
 
@@ -42,16 +43,24 @@ def version_path(location: str, version: str, table: str | None = None) -> str:
 def write_version(star: Star, location: str, version: str) -> None:
     """Write the five tables into the (uncommitted) version folder.
 
-    Fact files keep the partitioning of the id numbering (bounded chunks of
-    arrival order, so files are balanced whatever the key skew) and are
-    sorted by (indicator, year, id) inside, without another shuffle.
+    The five writes are independent Spark jobs submitted from a thread
+    pool, so the small dimension jobs run beside the fact job instead of
+    after it.  Fact files keep the partitioning of the id numbering (bounded
+    chunks of arrival order, so files are balanced whatever the key skew)
+    and are sorted by (indicator, year, id) inside, without another shuffle.
+    Any failed write raises here; the version then stays uncommitted.
     """
-    for name in STAR_TABLES:
+
+    def write(name: str) -> None:
         table = star.table(name)
         if name == "fact_observation":
             table = table.sortWithinPartitions("indicator_code", "year", "id")
         table.write.mode("errorifexists").parquet(version_path(location, version, name))
 
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        for future in [pool.submit(write, name) for name in STAR_TABLES]:
+            future.result()
+
 
 def commit_version(spark: SparkSession, location: str, version: str) -> None:
     """Make a fully written version visible to readers."""
