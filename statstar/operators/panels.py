@@ -46,17 +46,22 @@ def latest_per_grain(star: Star) -> DataFrame:
 
 
 def latest_value_per_series(star: Star) -> DataFrame:
-    """Per series, the non-null fact with the greatest year (ties: greatest id)."""
-    facts = star.fact_with_ids().where(F.col("value").isNotNull())
+    """Per series, the non-null fact with the greatest year (ties: greatest id).
+
+    The pick is a partial aggregate over ``seq``; ids are attached to the
+    picked rows only, from the narrow id numbering.
+    """
+    facts = star.fact.where(F.col("value").isNotNull())
     picked = facts.groupBy(*SERIES).agg(
-        F.max_by(F.struct("year", "value", "id"), F.struct("year", "seq")).alias("_row")
+        F.max_by(F.struct("year", "value", "seq"), F.struct("year", "seq")).alias("_row")
     )
-    return picked.select(
+    rows = picked.select(
         *SERIES,
         F.col("_row.year").alias("latest_year"),
         F.col("_row.value").alias("value"),
-        F.col("_row.id").alias("id"),
+        F.col("_row.seq").alias("seq"),
     )
+    return star.with_ids(rows).select(*SERIES, "latest_year", "value", "id")
 
 
 def revision_changes(star: Star) -> DataFrame:
