@@ -5,11 +5,14 @@ Examples::
     python -m statstar.plans.cli list
     python -m statstar.plans.cli load --tables /data/indicators --out /warehouse/indicators
     python -m statstar.plans.cli run period_change --tables /data/indicators --out /reports/pc
+    python -m statstar.plans.cli run period_change --star /warehouse/indicators
     python -m statstar.plans.cli ingest-stream --landing /landing --tables /data/indicators \\
         --out /warehouse/stream
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows the first
-rows when no output is given).  Spark settings come from ``spark-submit`` or
+rows when no output is given).  With ``--star`` a report runs on the
+committed star stored at that location instead of deriving it from the
+input tables.  Spark settings come from ``spark-submit`` or
 the environment; the library defaults are applied on top.
 """
 
@@ -21,7 +24,9 @@ import sys
 
 from statstar.plans import jobs
 from statstar.plans.load import load_star
+from statstar.plans.reports import run_report
 from statstar.session import build_session
+from statstar.sources.star_store import read_star
 from statstar.sources.tables import load_tables, read_table
 from statstar.streaming.feed_stream import StreamPaths, run_feed_ingest
 
@@ -46,7 +51,9 @@ def main(argv: list[str] | None = None) -> int:
 
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
-    run.add_argument("--tables", required=True)
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder with the input Parquet tables")
+    source.add_argument("--star", help="location of a star committed by a load")
     run.add_argument("--out", help="write the result here as Parquet")
 
     stream = sub.add_parser("ingest-stream", help="ingest delivered Parquet files once and stop")
@@ -64,7 +71,10 @@ def main(argv: list[str] | None = None) -> int:
         print(f"committed version {result.version} under {result.location}")
         result.table_row_counts.show(truncate=False)
     elif args.command == "run":
-        df = getattr(jobs, args.job)(spark, args.tables)
+        if args.star:
+            df = run_report(args.job, read_star(spark, args.star))
+        else:
+            df = getattr(jobs, args.job)(spark, args.tables)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
