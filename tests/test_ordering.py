@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,3 +75,25 @@ def test_exclusive_scan_two_levels(spark):
     table = spark.createDataFrame([(i, i % 5) for i in range(50)], "chunk long, n long")
     got = {r.chunk: r.before for r in exclusive_scan(table, "chunk", "n", "sum", "before", fanout=4).collect()}
     assert got == {i: sum(j % 5 for j in range(i)) for i in range(50)}
+
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    seqs=st.lists(st.integers(min_value=1, max_value=10_000), min_size=1, max_size=120, unique=True),
+    hot=st.floats(min_value=0.0, max_value=1.0),
+    width=st.integers(min_value=1, max_value=50),
+)
+def test_order_operators_on_generated_rows(spark, seqs, hot, width):
+    rows = [
+        (s, "hot" if (s * 7919) % 1000 < hot * 1000 else f"k{s % 3}", 1994 + 10 * (s % 4),
+         None if s % 11 == 0 else float(s % 17))
+        for s in seqs
+    ]
+    df = spark.createDataFrame(rows, "seq long, k string, year int, value double")
+    ids = {r.seq: r.id for r in dense_ids(df, "seq", "id", width=width).collect()}
+    assert ids == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+    w = Window.partitionBy("k").orderBy("year", "seq")
+    want = {r.seq: r.p for r in df.select("seq", F.lag("value").over(w).alias("p")).collect()}
+    got = {r.seq: r.prev_value for r in previous_values(df, ["k"], ["year"], "seq", ["value"], width=width).collect()}
+    assert got == want
