@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, star construction, order operators, audits, panels, analyses."""

@@ -1,0 +1 @@
+"""Runnable jobs, star reports, the validated load, the incremental merge and the command line."""

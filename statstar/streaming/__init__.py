@@ -1,0 +1 @@
+"""Structured Streaming ingest of delivered feed files."""
