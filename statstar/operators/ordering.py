@@ -139,7 +139,7 @@ def previous_values(
     many rows a partition key carries.
 
     Rows are grouped by (partition, order keys, chunk).  The last row of each
-    group (a ``max_by`` partial aggregate) is shifted by one group over the
+    group (``max_by`` partial aggregates) is shifted by one group over the
     small table of group tails; that carry enters its group as a marker row
     sorted first, so a plain ``lag`` inside the group is right for every row.
     """
@@ -150,7 +150,13 @@ def previous_values(
     payload = F.struct(*[F.col(c).alias(c) for c in value_cols])
     chunked = df.withColumn("_chunk", chunk_of(seq_col, width)).withColumn("_payload", payload)
 
-    tails = chunked.groupBy(*group_cols).agg(F.max_by("_payload", seq_col).alias("_last"))
+    # One max_by per column: fixed-width columns keep the aggregate hash-based.
+    tails = chunked.groupBy(*group_cols).agg(
+        *[F.max_by(c, seq_col).alias(f"_last_{i}") for i, c in enumerate(value_cols)]
+    ).select(
+        *group_cols,
+        F.struct(*[F.col(f"_last_{i}").alias(c) for i, c in enumerate(value_cols)]).alias("_last"),
+    )
     across = Window.partitionBy(*partition_cols).orderBy(*(order_cols + ["_chunk"]))
     carry = tails.select(*group_cols, F.lag("_last").over(across).alias("_carry"))
 
