@@ -10,23 +10,25 @@ order) is merged into the stored tables:
   and unit stay);
 * ``dim_sex`` and ``dim_domain`` are rewritten from their definitions.
 
-Layout under the store location::
+Layout under the store location (``a`` names one attempt at a batch)::
 
-    facts/batch=<n>/...          facts appended by batch n
-    dims/batch=<n>/<table>/...   the four dimensions after batch n
-    _commits/batch=<n>/...       marker: last src_seq and fact count after batch n
+    facts/batch=<n>/attempt=<a>/...          facts appended by batch n
+    dims/batch=<n>/attempt=<a>/<table>/...   the four dimensions after batch n
+    _commits/batch=<n>-<a>/...               marker: attempt, last src_seq, fact count
 
 A batch becomes visible only when its marker is written, after its facts
-and dimensions.  Lines at or below the last committed ``src_seq`` are
-skipped, and a batch rewrites only its own folders, so rerunning a stopped
-(uncommitted) batch, or feeding overlapping batches, adds no duplicates.
-After the last batch the five tables equal a full rebuild over the same
-lines.
+and dimensions, and readers take only the committed attempt of each batch.
+A stopped attempt leaves folders that nobody reads; rerunning the batch
+writes a new attempt, so nothing is ever overwritten or deleted.  Lines at
+or below the last committed ``src_seq`` are skipped, so reruns and
+overlapping batches add no duplicates.  After the last batch the five
+tables equal a full rebuild over the same lines.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,43 +58,55 @@ class MergeState:
     batch: int
     last_src_seq: int
     fact_count: int
+    attempt: str = ""
 
 
 EMPTY_STATE = MergeState(batch=-1, last_src_seq=-(2**62), fact_count=0)
 
+MARKER_SCHEMA = "batch long, attempt string, last_src_seq long, fact_count long"
 
-def _marker_dir(location: str, batch: int) -> str:
-    return os.path.join(location, "_commits", f"batch={batch}")
 
+def _marker_dir(location: str, batch: int, attempt: str) -> str:
+    return os.path.join(location, "_commits", f"batch={batch}-{attempt}")
 
-def _dims_dir(location: str, batch: int, table: str) -> str:
-    return os.path.join(location, "dims", f"batch={batch}", table)
 
+def _dims_dir(location: str, batch: int, attempt: str, table: str) -> str:
+    return os.path.join(location, "dims", f"batch={batch}", f"attempt={attempt}", table)
 
-def _facts_dir(location: str, batch: int) -> str:
-    return os.path.join(location, "facts", f"batch={batch}")
 
+def _facts_dir(location: str, batch: int, attempt: str) -> str:
+    return os.path.join(location, "facts", f"batch={batch}", f"attempt={attempt}")
 
-def committed_state(spark: SparkSession, location: str) -> MergeState:
-    """State after the newest committed batch (an empty state before the first)."""
+
+def _markers(spark: SparkSession, location: str) -> list:
+    """Committed markers, one per batch (the first committed attempt wins), by batch."""
     try:
-        markers = spark.read.schema("batch long, last_src_seq long, fact_count long").json(
-            os.path.join(location, "_commits", "*")
-        )
-        row = markers.orderBy(F.desc("batch")).first()
+        rows = spark.read.schema(MARKER_SCHEMA).json(os.path.join(location, "_commits", "*")).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return EMPTY_STATE
+            return []
         raise
-    if row is None:
+    first = {}
+    for row in sorted(rows, key=lambda r: (r.batch, r.attempt)):
+        first.setdefault(row.batch, row)
+    return [first[b] for b in sorted(first)]
+
+
+def committed_state(spark: SparkSession, location: str) -> MergeState:
+    """State after the newest committed batch (an empty state before the first)."""
+    markers = _markers(spark, location)
+    if not markers:
         return EMPTY_STATE
-    return MergeState(int(row.batch), int(row.last_src_seq), int(row.fact_count))
+    row = markers[-1]
+    return MergeState(int(row.batch), int(row.last_src_seq), int(row.fact_count), row.attempt)
 
 
 def _previous_dims(spark: SparkSession, location: str, state: MergeState) -> dict[str, DataFrame] | None:
     if state.batch < 0:
         return None
-    return {t: spark.read.parquet(_dims_dir(location, state.batch, t)) for t in DIMENSIONS}
+    return {
+        t: spark.read.parquet(_dims_dir(location, state.batch, state.attempt, t)) for t in DIMENSIONS
+    }
 
 
 def _merged_country(
@@ -139,10 +153,12 @@ def merge_batch(
         return state
     last_seq = int(last_seq)
 
+    attempt = uuid.uuid4().hex[:12]
     kept = kept_lines(new_lines, tables.catalog)
     facts = dense_ids(parse_facts(kept)).withColumn("id", F.col("id") + F.lit(state.fact_count))
-    facts.select("id", *FACT_COLUMNS).write.mode("overwrite").parquet(_facts_dir(location, batch))
-    added = spark.read.parquet(_facts_dir(location, batch)).count()
+    facts_dir = _facts_dir(location, batch, attempt)
+    facts.select("id", *FACT_COLUMNS).write.mode("errorifexists").parquet(facts_dir)
+    added = spark.read.parquet(facts_dir).count()
 
     previous = _previous_dims(spark, location, state)
     dims = {
@@ -154,29 +170,30 @@ def merge_batch(
         "dim_domain": dim_domain(tables.programs),
     }
     for name, df in dims.items():
-        df.write.mode("overwrite").parquet(_dims_dir(location, batch, name))
+        df.write.mode("errorifexists").parquet(_dims_dir(location, batch, attempt, name))
 
-    committed = MergeState(batch, last_seq, state.fact_count + added)
+    committed = MergeState(batch, last_seq, state.fact_count + added, attempt)
     marker = spark.range(1).select(
         F.lit(committed.batch).cast("long").alias("batch"),
+        F.lit(attempt).alias("attempt"),
         F.lit(committed.last_src_seq).cast("long").alias("last_src_seq"),
         F.lit(committed.fact_count).cast("long").alias("fact_count"),
     )
-    marker.write.mode("overwrite").json(_marker_dir(location, batch))
+    marker.write.mode("errorifexists").json(_marker_dir(location, batch, attempt))
     return committed
 
 
 def read_merged_star(spark: SparkSession, location: str) -> Star:
     """The star as of the newest committed batch."""
-    state = committed_state(spark, location)
-    if state.batch < 0:
+    markers = _markers(spark, location)
+    if not markers:
         raise FileNotFoundError(f"no committed batch under {location}")
-    facts = (
-        spark.read.parquet(os.path.join(location, "facts"))
-        .where(F.col("batch") <= F.lit(state.batch))
-        .select("id", *FACT_COLUMNS)
-    )
-    dims = {t: spark.read.parquet(_dims_dir(location, state.batch, t)) for t in DIMENSIONS}
+    fact_dirs = [_facts_dir(location, int(m.batch), m.attempt) for m in markers]
+    facts = spark.read.parquet(*fact_dirs).select("id", *FACT_COLUMNS)
+    last = markers[-1]
+    dims = {
+        t: spark.read.parquet(_dims_dir(location, int(last.batch), last.attempt, t)) for t in DIMENSIONS
+    }
     return star_from_tables(
         facts, dims["dim_country"], dims["dim_indicator"], dims["dim_sex"], dims["dim_domain"]
     )

@@ -49,14 +49,14 @@ def test_rerun_and_overlap_add_no_facts(spark):
     assert ids == [1, 2, 3, 4, 5, 6]
 
 
-def test_uncommitted_batch_is_invisible_and_rewritten(spark):
+def test_uncommitted_batch_is_invisible_and_retried(spark):
     t = feeds.tables(spark, _rows())
     location = tempfile.mkdtemp(prefix="merge-test-")
     merge.merge_batch(spark, location, 0, t.feed.where("src_seq <= 3"), t)
     stopped = t.feed.where("src_seq > 3")
     kept = merge.kept_lines(stopped, t.catalog)
     merge.dense_ids(merge.parse_facts(kept)).select("id", *merge.FACT_COLUMNS).write.parquet(
-        merge._facts_dir(location, 1)
+        merge._facts_dir(location, 1, "stopped")
     )
     assert merge.read_merged_star(spark, location).fact_observation().count() == 2
     merge.merge_batch(spark, location, 1, stopped, t)
