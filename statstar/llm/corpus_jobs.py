@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statstar.llm.bpe import round_trip
+from statstar.llm.licenses import license_scan
 from statstar.llm.pieces import tokenizer_path
+from statstar.llm.secret_ledger import secret_report
+from statstar.llm.simhash import near_duplicates
 from statstar.llm.token_counts import count_tokens
 from statstar.llm.token_files import tokenize_to_files
 from statstar.sources.tables import read_table
@@ -24,3 +27,18 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one context."""
     return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate class of every document."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names, with the place of certain phrases."""
+    return license_scan(read_table(spark, tables_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, scanned once per distinct text."""
+    return secret_report(read_table(spark, tables_dir, "documents"))
