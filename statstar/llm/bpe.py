@@ -24,25 +24,41 @@ from statstar.llm.pieces import ByteLevelSplitter, PieceMemo, byte_characters
 _NEVER = 1 << 60
 
 
+def _read(path: str) -> tuple[dict[str, int], dict[bytes, int], list[tuple[bytes, bytes]]]:
+    """Special tokens, other tokens as bytes, and merges of a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {token["content"]: token["id"] for token in stored["added_tokens"]}
+    byte_of = {char: byte for byte, char in byte_characters().items()}
+    as_bytes = lambda token: bytes(map(byte_of.__getitem__, token))
+    tokens = {as_bytes(token): n for token, n in stored["model"]["vocab"].items() if token not in special}
+    merges = (merge if isinstance(merge, list) else merge.split(" ") for merge in stored["model"]["merges"])
+    return special, tokens, [(as_bytes(left), as_bytes(right)) for left, right in merges]
+
+
+class Decoder:
+    """Texts of the ids of one byte-level vocabulary file."""
+
+    def __init__(self, path: str):
+        special, tokens, _ = _read(path)
+        self._token_bytes = {n: token for token, n in tokens.items()}
+        self._token_bytes |= {n: text.encode() for text, n in special.items()}
+
+    def decode(self, ids: bytes) -> str:
+        """Text of ids, special tokens included; broken UTF-8 shows as U+FFFD."""
+        return b"".join(map(self._token_bytes.__getitem__, array("I", ids))).decode(errors="replace")
+
+
 class PrefixEncoder:
-    """Encoder and decoder for one byte-level vocabulary file."""
+    """Ids of texts for one byte-level vocabulary file."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+        _, vocabulary, merges = _read(path)
         self._splitter = ByteLevelSplitter(path)
-        byte_of = {char: byte for byte, char in byte_characters().items()}
-        vocabulary = {
-            bytes(byte_of[char] for char in token): number
-            for token, number in model["vocab"].items()
-            if token not in self._splitter.special
-        }
         self._merge_rank: dict[tuple[int, int], int] = {}
         self._halves: dict[int, tuple[int, int]] = {}
         self._rank: dict[int, int] = {}
-        for rank, merge in enumerate(model["merges"]):
-            left, right = merge if isinstance(merge, list) else merge.split(" ")
-            left, right = (bytes(byte_of[char] for char in half) for half in (left, right))
+        for rank, (left, right) in enumerate(merges):
             pair = vocabulary[left], vocabulary[right]
             self._merge_rank[pair] = rank
             whole = vocabulary[left + right]
@@ -54,11 +70,9 @@ class PrefixEncoder:
                 self._automaton.add_word(token.decode("latin-1"), (number, len(token)))
         self._automaton.make_automaton()
         self._length = {number: len(token) for token, number in vocabulary.items()}
-        self._token_bytes = {number: token for token, number in vocabulary.items()}
-        self._token_bytes |= {n: text.encode() for text, n in self._splitter.special.items()}
         self._edges: tuple[dict, dict] = ({}, {})
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._memo = PieceMemo(self._encode_piece)
+        self._fits: dict[int, bool] = {}
+        self._memo = PieceMemo(self._encode_piece, size=120_000)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens that form one edge of ``token`` as it grows, each with the rank
@@ -77,7 +91,8 @@ class PrefixEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves the two tokens as they are when they meet."""
-        fits = self._fits.get((left, right))
+        met = left << 32 | right
+        fits = self._fits.get(met)
         if fits is not None:
             return fits
         ends, starts = self._edge(left, 1), self._edge(right, 0)
@@ -96,9 +111,9 @@ class PrefixEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self._fits) > 500_000:
+        if len(self._fits) >= 250_000:
             self._fits.clear()
-        self._fits[left, right] = fits
+        self._fits[met] = fits
         return fits
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -125,10 +140,6 @@ class PrefixEncoder:
                 ids.extend(map(self._memo.__getitem__, pieces))
         return b"".join(ids)
 
-    def decode(self, ids: bytes) -> str:
-        """Text of ids, special tokens included; broken UTF-8 shows as U+FFFD."""
-        return b"".join(map(self._token_bytes.__getitem__, array("I", ids))).decode(errors="replace")
-
 
 @cache
 def encoder(path: str) -> PrefixEncoder:
@@ -136,6 +147,12 @@ def encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(path)
 
 
+@cache
+def decoder(path: str) -> Decoder:
+    """The decoder of a vocabulary file, built once in each Python process."""
+    return Decoder(path)
+
+
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Ids of every text: (id_col, ids), ids as little-endian unsigned 32-bit integers.
 
@@ -157,7 +174,7 @@ def decode_ids(ids: Column | str, path: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(column: pd.Series) -> pd.Series:
-        return column.map(encoder(path).decode, na_action="ignore")
+        return column.map(decoder(path).decode, na_action="ignore")
 
     return decode(ids)
 

@@ -40,11 +40,11 @@ def _ids(path: str, text: str | None) -> list[int]:
 
 
 def test_encoding_equals_the_library():
-    library, own = Tokenizer.from_file(BYTES), bpe.PrefixEncoder(BYTES)
+    library, own, back = Tokenizer.from_file(BYTES), bpe.PrefixEncoder(BYTES), bpe.Decoder(BYTES)
     for text in [t or "" for t in _texts()] + list(library.get_vocab())[::7]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert array("I", own.encode(text)).tolist() == ids
-        assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert back.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_round_trip_digests(docs):
