@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statstar.llm.bpe import round_trip
+from statstar.llm.decontaminate import benchmark_passages
 from statstar.llm.licenses import license_scan
+from statstar.llm.neighbours import nearest_neighbours
 from statstar.llm.pieces import tokenizer_path
 from statstar.llm.secret_ledger import secret_report
 from statstar.llm.simhash import near_duplicates
 from statstar.llm.token_counts import count_tokens
 from statstar.llm.token_files import tokenize_to_files
+from statstar.llm.toxicity import toxicity_scores
 from statstar.sources.tables import read_table
 
 
@@ -42,3 +46,18 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, scanned once per distinct text."""
     return secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in documents, replaced words tolerated."""
+    return benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
