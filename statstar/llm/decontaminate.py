@@ -14,11 +14,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
@@ -123,6 +125,24 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield held
 
 
+def _holds_none(index: Broadcast) -> Callable[[str], Column]:
+    """Whether a text column holds no passage of an index."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        numbers = (_numbers(words_of(text)) for text in texts)
+        return pd.Series([not any(index.value.passages(text, np.array([len(text)]))) for text in numbers])
+
+    return clean
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in which ``benchmark_passages`` finds nothing, unchanged."""
+    for block in _blocks(benchmark):
+        docs = docs.where(_holds_none(docs.sparkSession.sparkContext.broadcast(PassageIndex(block)))("text"))
+    return docs
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of benchmark items in documents.
 

@@ -167,3 +167,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return marked.join(component, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_class(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate class, all columns kept.
+
+    Of rows that repeat a doc_id, one stays.  Rows without doc_id belong to no
+    class; one stays of those with the same text.
+    """
+    classes = near_duplicates(docs, shingle_words, max_bits)
+    copies = classes.where("doc_id > component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("__text", F.when(F.isnull("doc_id"), F.xxhash64("text")))
+    return kept.dropDuplicates(["doc_id", "__text"]).select(docs.columns)
