@@ -21,11 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statstar.session import shared_dir
+
 GAPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]  # steps from letter to letter of a triple
 DECAY = 0.6  # weight of a triple for each letter it skips
 TRIPLES = 1 << 15
 ROUNDS = 5  # fits, each against more of the clean words that the last one took for toxic
-COMMON_INSULT = 0.012  # places of a word that counts as toxic, for each toxic document
+STEM = 5  # letters at the beginning of a word that tell an insult
+COMMON_INSULT = 0.08  # places of an insult's stem, for each toxic document
 
 
 def _letter_table() -> np.ndarray:
@@ -154,21 +157,26 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_0
     The machine has up to ``landmarks`` landmarks of either class.  It
     uses at most about ``max_documents`` of them, chosen by a hash of their text,
     and at most ``max_words`` distinct words of those.  A word counts as toxic if
-    it occurs in many places of toxic documents and in hardly any other.
+    its stem occurs in many places of toxic documents and in hardly any other.
     Without toxic words, every score is low.
     """
+    shared_dir(labelled.sparkSession)  # names the checkpoint folder
     known = labelled.where("toxic IS NOT NULL AND text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_documents / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    least = max(3, round(COMMON_INSULT * sample.where("toxic = 1").count()))
+    least = max(6, round(COMMON_INSULT * sample.where("toxic = 1").count()))
     # Copies of a toxic document would make all of its words look toxic, so a word counts
     # once for each word before it.
     words = F.split(F.lower("text"), r"[\s.,;:!?()\"]+")
     after = F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), words.alias("word"))
     places = sample.select("toxic", F.inline(after)).where("length(word) BETWEEN 3 AND 30").distinct()
-    counted = places.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
-    insults = counted.where((F.col("bad") >= least) & F.expr("bad > 0.8 * `all`")).orderBy(F.desc("bad"), "word").limit(2000)
-    others = counted.where("bad < 0.5 * `all`").orderBy(F.xxhash64("word"), "word").limit(max_words)
+    counts = F.sum("toxic").alias("bad"), F.count("*").alias("all")
+    # An insult has many endings, so its stem tells whether it is one.
+    counted = places.groupBy(F.substring("word", 1, STEM).alias("stem"), "word").agg(*counts).checkpoint()
+    stems = counted.groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"))
+    toxic_stems = stems.where((F.col("bad") >= least) & F.expr("bad > 0.8 * `all`")).select("stem")
+    insults = counted.join(toxic_stems, "stem", "left_semi").where("bad > 0.5 * `all`").orderBy(F.desc("bad"), "word").limit(2000)
+    others = counted.join(toxic_stems, "stem", "left_anti").where("bad < 0.5 * `all`").orderBy(F.xxhash64("word"), "word").limit(max_words)
     positive, negative = ([r.word for r in part.select("word").collect()] for part in (insults, others))
     if not positive or not negative:
         return ToxicityModel(np.zeros(TRIPLES, np.float32), 1.0, 5.0)
