@@ -10,6 +10,7 @@ from statstar.llm.decontaminate import benchmark_passages
 from statstar.llm.licenses import license_scan
 from statstar.llm.neighbours import nearest_neighbours
 from statstar.llm.pieces import tokenizer_path
+from statstar.llm.repeats import without_repeats
 from statstar.llm.secret_ledger import secret_report
 from statstar.llm.simhash import near_duplicates
 from statstar.llm.token_counts import count_tokens
@@ -61,3 +62,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages that occurred before."""
+    cut = without_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
