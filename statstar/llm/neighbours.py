@@ -25,8 +25,8 @@ BLOCK_ROWS = 20_000  # vectors, and queries, that one task compares at a time
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k largest inner products of each query, in no order."""
-    rows = range(0, len(queries), 1000)
-    return np.concatenate([np.argpartition(-(queries[r : r + 1000] @ vectors.T), k - 1, axis=1)[:, :k] for r in rows])
+    rows = range(0, len(queries), 100)
+    return np.concatenate([np.argpartition(-(queries[r : r + 100] @ vectors.T), k - 1, axis=1)[:, :k] for r in rows])
 
 
 def cut_graph(neighbours: np.ndarray, parts: int) -> np.ndarray:
@@ -153,8 +153,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == common.length)
-    drawn = usable.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
-    router = fit_router(np.array([row.vector for row in drawn]))
+    drawn = usable.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
+    numbers = drawn.column(0).combine_chunks().flatten().to_numpy()
+    router = fit_router(numbers.reshape(-1, common.length))
 
     @F.pandas_udf("array<int>")
     def likely(column: pd.Series) -> pd.Series:
