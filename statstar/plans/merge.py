@@ -199,14 +199,15 @@ def read_merged_star(spark: SparkSession, location: str) -> Star:
     )
 
 
-def batch_bounds(feed: DataFrame, batches: int, relative_error: float = 0.001) -> list[float]:
+def batch_bounds(feed: DataFrame, batches: int, relative_error: float = 0.001) -> list[int]:
     """Approximate src_seq quantiles that cut the feed into ``batches`` ranges."""
     probabilities = [i / batches for i in range(1, batches)]
-    return sorted(set(feed.approxQuantile("src_seq", probabilities, relative_error)))
+    # Whole numbers, so that the comparisons reach the Parquet scan.
+    return sorted({int(bound) for bound in feed.approxQuantile("src_seq", probabilities, relative_error)})
 
 
 def merge_in_batches(
-    spark: SparkSession, tables: FeedTables, location: str, bounds: list[float]
+    spark: SparkSession, tables: FeedTables, location: str, bounds: list[int]
 ) -> MergeState:
     """Apply the feed to the store as consecutive src_seq ranges split at ``bounds``."""
     edges = [None, *bounds, None]

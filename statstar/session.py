@@ -59,6 +59,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError(f"spark.checkpoint.dir must name a shared folder on {master}")
     local = tempfile.mkdtemp(prefix="statstar-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.conf.set("spark.checkpoint.dir", local)

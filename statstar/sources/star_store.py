@@ -68,14 +68,6 @@ def commit_version(spark: SparkSession, location: str, version: str) -> None:
     marker.write.mode("errorifexists").json(os.path.join(location, COMMITS, version))
 
 
-def write_star(star: Star, location: str) -> str:
-    """Write and commit the star as a new version under ``location``; returns the version."""
-    version = new_version()
-    write_version(star, location, version)
-    commit_version(star.fact.sparkSession, location, version)
-    return version
-
-
 def committed_versions(spark: SparkSession, location: str) -> list[str]:
     """Committed versions under ``location``, oldest first."""
     try:

@@ -26,11 +26,11 @@ def benchmark_view_sql(
     The slice mean is an uncorrelated scalar subquery, evaluated once per
     read; values are compared with the mean rounded to two places.
     """
-    slice_filter = (
-        f"indicator_code = {_sql_text(indicator)} AND year = {int(year)} "
-        f"AND sex_code = {_sql_text(sex)}"
+    in_slice = (
+        f"f.indicator_code = {_sql_text(indicator)} AND f.year = {int(year)} "
+        f"AND f.sex_code = {_sql_text(sex)}"
     )
-    mean = f"(SELECT avg(value) FROM {database}.fact_observation WHERE {slice_filter})"
+    mean = f"(SELECT avg(f.value) FROM {database}.fact_observation f WHERE {in_slice})"
     return f"""
 CREATE VIEW IF NOT EXISTS {view} AS
 SELECT c.country_name,
@@ -40,7 +40,7 @@ SELECT c.country_name,
             ELSE {_sql_text(config.BELOW)} END AS status
 FROM {database}.fact_observation f
 JOIN {database}.dim_country c ON f.country_code = c.country_code
-WHERE f.{slice_filter.replace(' AND ', ' AND f.')}
+WHERE {in_slice}
 """
 
 

@@ -58,6 +58,10 @@ class StreamPaths:
 # backlog has built up.
 MAX_FILES_PER_TRIGGER = 100
 
+# Spark ignores files this much older than the newest one it has seen.  A delivery
+# may be late by any time, so the limit lies beyond all of them.
+MAX_FILE_AGE = "36500d"
+
 
 def kept_stream(
     spark: SparkSession,
@@ -70,6 +74,7 @@ def kept_stream(
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source_dir)
     )
     stream = with_optional_columns(stream)

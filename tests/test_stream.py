@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import feeds
 from statstar.streaming.feed_stream import (
@@ -27,6 +28,9 @@ def test_restart_and_quarantine(spark):
     feeds.feed(spark, first).coalesce(1).write.parquet(os.path.join(landing, "d1"))
     run_feed_ingest(spark, os.path.join(landing, "*"), t.feed.schema, t.catalog, paths)
     feeds.feed(spark, second).coalesce(1).write.parquet(os.path.join(landing, "d2"))
+    month_ago = time.time() - 30 * 86400  # a late delivery
+    for name in os.listdir(os.path.join(landing, "d2")):
+        os.utime(os.path.join(landing, "d2", name), (month_ago, month_ago))
     run_feed_ingest(spark, os.path.join(landing, "*"), t.feed.schema, t.catalog, paths)
     run_feed_ingest(spark, os.path.join(landing, "*"), t.feed.schema, t.catalog, paths)
     facts = sorted((r.src_seq, r.value) for r in read_ingested_facts(spark, paths).collect())
