@@ -116,6 +116,21 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _fitted(vectors: DataFrame, count: int, length: int, sample: int) -> Router:
+    """A router for all vectors, learned from at most ``sample`` of them within one task."""
+    # Slightly fewer are drawn, so that the limit, which picks any rows, has none to drop.
+    share = int(min(1, 0.95 * sample / count) * (1 << 30))
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share).select("vec_id", "vector").limit(sample)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        router = fit_router(np.stack(rows.sort_values("vec_id", kind="stable")["vector"]))
+        return pd.DataFrame({"hidden": [router.hidden.ravel()], "out": [router.out.ravel()], "probes": [router.probes]})
+
+    learned = drawn.groupBy().applyInPandas(fit, "hidden array<double>, out array<double>, probes int").first()
+    hidden = np.reshape(learned.hidden, (length + 1, -1))
+    return Router(hidden, np.reshape(learned.out, (hidden.shape[1] + 1, -1)), learned.probes)
+
+
 def _best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best of ``vectors`` for each query but itself; ties go to smaller ids."""
     found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
@@ -153,9 +168,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == common.length)
-    drawn = usable.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
-    numbers = drawn.column(0).combine_chunks().flatten().to_numpy()
-    router = fit_router(numbers.reshape(-1, common.length))
+    router = _fitted(usable, common["count"], common.length, sample)
 
     @F.pandas_udf("array<int>")
     def likely(column: pd.Series) -> pd.Series:
