@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statstar.session import new_work_dir
+from statstar.llm.staging import stored
 
 LENGTH = 100
 GRAM = 32
@@ -146,17 +146,14 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     ``texts`` holds doc, version and text, none of them null.
     """
-    spark = texts.sparkSession
     runs = texts.mapInArrow(_all_runs, f"{_RUNS}, seed long")
     counted = runs.groupBy("seed").count().where("count > 1").select("seed", (F.col("count") > FREQUENT).alias("frequent"))
-    of_text = runs.join(counted, "seed").groupBy("doc", "version").agg(F.collect_set(F.struct("at", "n", "seed", "frequent")).alias("runs"))
-    stored = new_work_dir(spark, "passages")
-    texts.join(of_text, ["doc", "version"]).select("doc", "version", "text", "runs").mapInArrow(
-        _passages, f"{_RUNS}, seed long, passage binary"
-    ).write.parquet(stored)
-    passages = spark.read.parquet(stored)
+    shared = runs.join(counted, "seed").groupBy("doc", "version").agg(F.collect_set(F.struct("at", "n", "seed", "frequent")).alias("runs"))
+    with_runs = texts.join(stored(shared, "seeds"), ["doc", "version"]).select("doc", "version", "text", "runs")
+    passages = stored(with_runs.mapInArrow(_passages, f"{_RUNS}, seed long, passage binary"), "passages")
     by_seed = passages.where("passage IS NOT NULL").repartition("seed").sortWithinPartitions("seed", "doc", "version", "at")
-    return passages.where("passage IS NULL").select("doc", "version", "at", "n").union(by_seed.mapInArrow(_compare, _RUNS))
+    within_batches = passages.where("passage IS NULL").select("doc", "version", "at", "n")
+    return stored(within_batches.union(by_seed.mapInArrow(_compare, _RUNS)), "repeats")
 
 
 def removed_spans(runs: list[dict]) -> list[tuple[int, int]]:
