@@ -14,10 +14,12 @@ Layout under the store location (``a`` names one attempt at a batch)::
 
     facts/batch=<n>/attempt=<a>/...          facts appended by batch n
     dims/batch=<n>/attempt=<a>/<table>/...   the four dimensions after batch n
-    _commits/batch=<n>-<a>/...               marker: attempt, last src_seq, fact count
+    _commits/batch-<n>.json                  marker: attempt, last src_seq, fact count
 
 A batch becomes visible only when its marker is written, after its facts
 and dimensions, and readers take only the committed attempt of each batch.
+A batch has one marker, created only where none is: of two writers of the
+same batch, the second fails.
 A stopped attempt leaves folders that nobody reads; rerunning the batch
 writes a new attempt, so nothing is ever overwritten or deleted.  Lines at
 or below the last committed ``src_seq`` are skipped, so reruns and
@@ -27,10 +29,12 @@ tables equal a full rebuild over the same lines.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +70,18 @@ EMPTY_STATE = MergeState(batch=-1, last_src_seq=-(2**62), fact_count=0)
 MARKER_SCHEMA = "batch long, attempt string, last_src_seq long, fact_count long"
 
 
-def _marker_dir(location: str, batch: int, attempt: str) -> str:
-    return os.path.join(location, "_commits", f"batch={batch}-{attempt}")
+def _commit(spark: SparkSession, location: str, state: MergeState) -> None:
+    """Create the batch's marker; fails if another writer has created it."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(location, "_commits", f"batch-{state.batch}.json"))
+    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        out = files.create(marker, False)
+    except Py4JJavaError as exc:
+        if "AlreadyExists" in str(exc.java_exception):
+            raise RuntimeError(f"another writer has committed batch {state.batch}") from exc
+        raise
+    out.write(json.dumps(asdict(state)).encode())
+    out.close()
 
 
 def _dims_dir(location: str, batch: int, attempt: str, table: str) -> str:
@@ -79,17 +93,14 @@ def _facts_dir(location: str, batch: int, attempt: str) -> str:
 
 
 def _markers(spark: SparkSession, location: str) -> list:
-    """Committed markers, one per batch (the first committed attempt wins), by batch."""
+    """Committed markers by batch."""
     try:
         rows = spark.read.schema(MARKER_SCHEMA).json(os.path.join(location, "_commits", "*")).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return []
         raise
-    first = {}
-    for row in sorted(rows, key=lambda r: (r.batch, r.attempt)):
-        first.setdefault(row.batch, row)
-    return [first[b] for b in sorted(first)]
+    return sorted(rows, key=lambda row: row.batch)
 
 
 def committed_state(spark: SparkSession, location: str) -> MergeState:
@@ -173,13 +184,7 @@ def merge_batch(
         df.write.mode("errorifexists").parquet(_dims_dir(location, batch, attempt, name))
 
     committed = MergeState(batch, last_seq, state.fact_count + added, attempt)
-    marker = spark.range(1).select(
-        F.lit(committed.batch).cast("long").alias("batch"),
-        F.lit(attempt).alias("attempt"),
-        F.lit(committed.last_src_seq).cast("long").alias("last_src_seq"),
-        F.lit(committed.fact_count).cast("long").alias("fact_count"),
-    )
-    marker.write.mode("errorifexists").json(_marker_dir(location, batch, attempt))
+    _commit(spark, location, committed)
     return committed
 
 

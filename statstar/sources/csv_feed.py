@@ -1,7 +1,8 @@
 """Reading delivered feed files: UTF-8 CSV with a header row.
 
-Fields are found by header name, never by position, and read as text: no
-type inference.  Quoted fields may hold commas, doubled quotes and line
+Fields are found by each file's own header, never by position, and read as
+text: no type inference.  Headers may carry a label after the column's name
+(``REF_AREA:Geographic area``) and be in either case.  Quoted fields may hold commas, doubled quotes and line
 breaks, so the reader runs in multi-line mode with ``"`` as both quote and
 escape character; blanks around values are kept.  Empty fields read as ''.
 
@@ -15,7 +16,10 @@ table.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,32 +46,60 @@ CSV_FEED_COLUMNS = (
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def _csv_reader(spark: SparkSession, multiline: bool):
-    return spark.read.options(
+def _column_names(header: str) -> list[str]:
+    """Names of a header line's columns: lower case, without labels."""
+    fields = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
+    return [field.partition(":")[0].strip().lower() for field in fields]
+
+
+def _files_by_columns(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of each column order, from the first line of every file.
+
+    Files are listed on Spark's driver as for any read, and so are their headers.
+    """
+    lines = spark.read.text(paths).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in headers.orderBy("file").collect():
+        found.setdefault(tuple(_column_names(row.header)), []).append(unquote(row.file))
+    return found
+
+
+def _read_files(spark: SparkSession, files: list[str], names: Sequence[str], multiline: bool) -> DataFrame:
+    """Feed columns of files that share one header; short rows are padded, over-long ones fail."""
+    fields = [f"_{i}" for i in range(len(names))]
+    raw = spark.read.schema(", ".join(f"{field} string" for field in [*fields, "_beyond"])).csv(
+        files,
         header=True,
-        inferSchema=False,
         multiLine=multiline,
         quote='"',
         escape='"',
         encoding="UTF-8",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        mode="FAILFAST",
+        mode="PERMISSIVE",
+    )
+    too_long = F.raise_error(F.concat(F.lit("row with more fields than its header in "), F.col("_metadata.file_path")))
+    checked = raw.where(F.when(F.col("_beyond").isNotNull(), too_long.cast("boolean")).otherwise(True))
+    return checked.select(
+        *[F.col(fields[names.index(c)]).alias(c) for c in CSV_FEED_COLUMNS if c in names],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
     )
 
 
 def with_source_order(df: DataFrame) -> DataFrame:
-    """Add ``src_seq`` 1..N in (file path, split offset, line) order.
+    """Add ``src_seq`` 1..N in (``_file``, ``_block``, line) order.
 
     Rows of one split are consecutive in one partition, so their position
     is their monotonically increasing id minus the split's smallest id.
     """
-    located = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    located = df.withColumn("_row", F.monotonically_increasing_id())
     splits = located.groupBy("_file", "_block").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows")
     )
@@ -90,20 +122,26 @@ def read_feed_csv(
 ) -> DataFrame:
     """Read feed CSV files by header name into the feed's text columns.
 
-    Columns may come in any order and extra columns are ignored; absent
-    optional columns (unit, source, status) read as ''.  ``src_seq`` is
-    read as an integer when the files carry it, else assigned in file
-    order.  ``multiline`` may be turned off for files known to hold no
-    quoted line breaks, which lets Spark split large files.
+    Columns may come in any order, which may differ between files, and extra
+    columns are ignored; absent optional columns (unit, source, status) and
+    fields that a short row lacks read as ''.  A row with more fields than its
+    header fails the read.  ``src_seq`` is read as an integer when the files
+    carry it, else assigned in file order.  ``multiline`` may be turned off for
+    files known to hold no quoted line breaks, which lets Spark split large files.
     """
-    raw = _csv_reader(spark, multiline).csv(list(paths) if not isinstance(paths, str) else paths)
-    renamed = {c: c.lstrip(BYTE_ORDER_MARK) for c in raw.columns if c.startswith(BYTE_ORDER_MARK)}
-    if renamed:
-        raw = raw.withColumnsRenamed(renamed)
-    missing = [c for c in REQUIRED_FEED_COLUMNS if c != "src_seq" and c not in raw.columns]
+    groups = _files_by_columns(spark, [paths] if isinstance(paths, str) else list(paths))
+    required = [c for c in REQUIRED_FEED_COLUMNS if c != "src_seq"]
+    missing = [c for c in required if not groups or any(c not in names for names in groups)]
     if missing:
         raise ValueError(f"feed files lack required columns: {', '.join(missing)}")
-    if "src_seq" in raw.columns:
+    numbered = {"src_seq" in names for names in groups}
+    if len(numbered) > 1:
+        raise ValueError("some feed files carry src_seq and others do not")
+    raw = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [_read_files(spark, files, names, multiline) for names, files in groups.items()],
+    )
+    if numbered == {True}:
         ordered = raw.withColumn("src_seq", F.col("src_seq").cast("long"))
     else:
         ordered = with_source_order(raw)

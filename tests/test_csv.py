@@ -52,3 +52,22 @@ def test_missing_required_column_is_an_error(spark):
     _write(folder, "a.csv", "src_seq,ref_area\n1,AA: A\n")
     with pytest.raises(ValueError, match="lack required columns"):
         read_feed_csv(spark, folder)
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    _write(folder, "a 1.csv", "REF_AREA:Geographic area,INDICATOR:Indicator,SEX:Sex,TIME_PERIOD:Time period,"
+           "OBS_VALUE:Observation Value,LOWER_BOUND:Lower Bound,UPPER_BOUND:Upper Bound,DATA_SOURCE:Source\n"
+           "AA: A,IND_A: X,_T,2001,5,4,6,Survey\nAA: A,IND_A: X,_T,2002,7\n", bom=True)
+    _write(folder, "b.csv", "lower_bound,obs_value,upper_bound,ref_area,indicator,sex,time_period\n1,2,3,BB: B,IND_A: X,F,2003\n")
+    rows = read_feed_csv(spark, folder).orderBy("src_seq").collect()
+    assert [(r.src_seq, r.ref_area, r.obs_value, r.lower_bound, r.upper_bound, r.data_source) for r in rows] == [
+        (1, "AA: A", "5", "4", "6", "Survey"), (2, "AA: A", "7", "", "", ""), (3, "BB: B", "2", "1", "3", "")
+    ]
+
+
+def test_row_longer_than_its_header_fails(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    _write(folder, "a.csv", HEADER + "IND_A: X,1,AA: A,_T,2004,1,,,s,x,beyond\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_feed_csv(spark, folder).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import feeds
+import pytest
 from statstar import build_star
 from statstar.operators.star import STAR_TABLES
 from statstar.plans import merge
@@ -62,3 +63,14 @@ def test_uncommitted_batch_is_invisible_and_retried(spark):
     merge.merge_batch(spark, location, 1, stopped, t)
     ids = sorted(r.id for r in merge.read_merged_star(spark, location).fact_observation().collect())
     assert ids == [1, 2, 3, 4, 5, 6]
+
+
+def test_second_writer_of_a_batch_fails(spark, monkeypatch):
+    t = feeds.tables(spark, _rows())
+    location = tempfile.mkdtemp(prefix="merge-test-")
+    merge.merge_batch(spark, location, 0, t.feed, t)
+    with monkeypatch.context() as late:  # a writer that began before the first one committed
+        late.setattr(merge, "committed_state", lambda *_: merge.EMPTY_STATE)
+        with pytest.raises(RuntimeError, match="another writer"):
+            merge.merge_batch(spark, location, 0, t.feed.where("src_seq <= 3"), t)
+    assert merge.read_merged_star(spark, location).fact_observation().count() == 6
