@@ -146,7 +146,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     ``texts`` holds doc, version and text, none of them null.
     """
-    runs = texts.mapInArrow(_all_runs, f"{_RUNS}, seed long")
+    runs = stored(texts.mapInArrow(_all_runs, f"{_RUNS}, seed long"), "runs")
     counted = runs.groupBy("seed").count().where("count > 1").select("seed", (F.col("count") > FREQUENT).alias("frequent"))
     shared = runs.join(counted, "seed").groupBy("doc", "version").agg(F.collect_set(F.struct("at", "n", "seed", "frequent")).alias("runs"))
     with_runs = texts.join(stored(shared, "seeds"), ["doc", "version"]).select("doc", "version", "text", "runs")
