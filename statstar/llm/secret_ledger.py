@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 from statstar.llm.spans import match_spans
 from statstar.session import new_work_dir
 
+# A private key from its BEGIN to its END line.  Without an END line before the next
+# BEGIN or END, it goes on to the end of the key's own lines: headers, long lines of
+# Base64, and one shorter line.  Line breaks may be escaped, as in JSON strings.
+# Possessive loops keep long keys from overflowing the stack.
+_KEY_NAME = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"""(?:[\s>#*|"'+,]|\\[nr])"""
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_NAME}(?:"
+    rf"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END {_KEY_NAME}"
+    rf"|(?:{_KEY_GAP}++(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):(?:[^\\\n]|\\[^nr])*+)*+"
+    rf"(?:{_KEY_GAP}*+[A-Za-z0-9+/=]{{40,}}+)*+"
+    rf"(?:[^\S\n]*+(?:\n|\\n){_KEY_GAP}*+[A-Za-z0-9+/=]++(?=[^\S\n]*+(?:[\n\\\"']|\z)))?+)"
+)
+
 # Kinds in their order: name, words of which a text must hold one (lower case),
 # pattern, and for "assign" the group whose length counts and that length.
 RULES = [
@@ -29,7 +43,7 @@ RULES = [
     ("google", ("aiza",), r"\bAIza[A-Za-z0-9_-]{35}", 0, 0),
     ("stripe", ("_live_",), r"\b[rs]k_live_[A-Za-z0-9]{16,}", 0, 0),
     ("jwt", ("eyj",), r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
-    ("private-key", ("private key",), r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 0),
+    ("private-key", ("private key",), _PRIVATE_KEY, 0, 0),
     ("url-password", ("://",), r"\b[a-z][a-z0-9+.-]{1,15}://[^\s/:@]{1,64}:[^\s/:@]{3,128}@", 0, 0),
 ]
 BASE_KINDS = ("assign", "access", "hex")
