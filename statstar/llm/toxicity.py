@@ -8,7 +8,9 @@ of training words, turn the kernel into features for a linear machine.  As the
 kernel is an inner product over triples, the machine folds into one weight for
 each triple, and scoring a text is a few table lookups a letter.
 
-A document is as toxic as its worst word; a logistic curve over that margin,
+A document is as toxic as its worst word, in training too: all words of clean
+texts count against the machine, and of each toxic text the words that best
+explain its label count for it.  A logistic curve over the worst word's margin,
 fitted on the training documents, gives the score.
 """
 
@@ -27,8 +29,8 @@ GAPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]  # steps from letter to le
 DECAY = 0.6  # weight of a triple for each letter it skips
 TRIPLES = 1 << 15
 ROUNDS = 5  # fits, each against more of the clean words that the last one took for toxic
-STEM = 5  # letters at the beginning of a word that tell an insult
-COMMON_INSULT = 0.08  # places of an insult's stem, for each toxic document
+STEM = 5  # letters at the beginning of a word that its endings share
+PRIOR = 2.0  # clean texts that every word is taken to be in, besides those seen
 
 
 def _letter_table() -> np.ndarray:
@@ -151,33 +153,73 @@ def _fit_machine(positive: list[str], negative: list[str], landmarks: list[str])
     return (table @ (project @ machine[:-1])).astype(np.float32)
 
 
-def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_000, landmarks: int = 300) -> ToxicityModel:
+def _blame(texts: np.ndarray, words: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Chance of each word to make a text toxic, from the numbers of toxic texts and their words.
+
+    ``clean`` counts the clean texts with each word.  A text is toxic if any of its
+    words makes it so.  Expectation maximisation then leaves little to words of texts
+    that others explain, and a rare insult keeps its chance where nothing else does.
+    """
+    seen = np.bincount(words, minlength=len(clean))
+    chance = seen / (seen + clean + PRIOR)
+    for _ in range(200):
+        toxic = -np.expm1(np.bincount(texts, np.log1p(-chance)[words]))
+        caused = chance[words] / np.maximum(toxic[texts], 1e-12)
+        chance = np.bincount(words, caused, len(clean)) / (seen + clean + PRIOR)
+    return chance
+
+
+def _blamed(held: pd.DataFrame) -> list[str]:
+    """Units that make texts toxic, from (own: toxic text, unit, clean: clean texts with the unit).
+
+    These are all likely ones, and the likeliest of each text unless chance explains it.
+    """
+    if held.empty:
+        return []
+    texts = np.unique(held["own"], return_inverse=True)[1]
+    numbers, names = pd.factorize(held["unit"])
+    clean = np.zeros(len(names))
+    clean[numbers] = held["clean"]
+    chance = _blame(texts, numbers, clean)
+    order = np.lexsort((chance[numbers], texts))
+    likeliest = numbers[order][np.append(np.diff(texts[order]) > 0, True)]
+    kept = (chance > 0.3) | (np.isin(np.arange(len(names)), likeliest) & (chance > 0.1))
+    return [str(name) for name in names[kept]]
+
+
+def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_000, landmarks: int = 300, max_insults: int = 10_000) -> ToxicityModel:
     """Fit on labelled documents: (text, toxic 0 or 1).
 
     The machine has up to ``landmarks`` landmarks of either class.  It
     uses at most about ``max_documents`` of them, chosen by a hash of their text,
-    and at most ``max_words`` distinct words of those.  A word counts as toxic if
-    its stem occurs in many places of toxic documents and in hardly any other.
+    and at most ``max_words`` distinct clean and ``max_insults`` toxic words of those.
     Without toxic words, every score is low.
     """
     shared_dir(labelled.sparkSession)  # names the checkpoint folder
     known = labelled.where("toxic IS NOT NULL AND text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_documents / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    least = max(6, round(COMMON_INSULT * sample.where("toxic = 1").count()))
-    # Copies of a toxic document would make all of its words look toxic, so a word counts
-    # once for each word before it.
-    words = F.split(F.lower("text"), r"[\s.,;:!?()\"]+")
-    after = F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), words.alias("word"))
-    places = sample.select("toxic", F.inline(after)).where("length(word) BETWEEN 3 AND 30").distinct()
-    counts = F.sum("toxic").alias("bad"), F.count("*").alias("all")
-    # An insult has many endings, so its stem tells whether it is one.
-    counted = places.groupBy(F.substring("word", 1, STEM).alias("stem"), "word").agg(*counts).checkpoint()
-    stems = counted.groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"))
-    toxic_stems = stems.where((F.col("bad") >= least) & F.expr("bad > 0.8 * `all`")).select("stem")
-    insults = counted.join(toxic_stems, "stem", "left_semi").where("bad > 0.5 * `all`").orderBy(F.desc("bad"), "word").limit(2000)
-    others = counted.join(toxic_stems, "stem", "left_anti").where("bad < 0.5 * `all`").orderBy(F.xxhash64("word"), "word").limit(max_words)
-    positive, negative = ([r.word for r in part.select("word").collect()] for part in (insults, others))
+    # Copies of a toxic document would make all of its words look toxic.  Near copies mostly
+    # share the smallest and largest hash of two neighbouring words, and count as one text.
+    words = sample.select("toxic", F.split(F.lower("text"), r"[\s.,;:!?()\"]+").alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
+    usual = F.filter("words", lambda w: F.length(w).between(3, 30))
+    # An insult has many endings, so its stem may tell more than the word, which ends in a space.
+    units = F.concat(F.transform(usual, lambda w: F.concat(w, F.lit(" "))), F.transform(usual, lambda w: F.substring(w, 1, STEM)))
+    own = F.xxhash64(F.array_min(pairs), F.array_max(pairs)).alias("own")
+    # Selected first, as the hashes would else be worked out again for each unit.
+    texts = words.select("toxic", own, F.array_distinct(units).alias("units"))
+    places = texts.select("toxic", "own", F.explode("units").alias("unit")).distinct().checkpoint()
+    counted = places.groupBy("unit").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).checkpoint()
+    suspects = counted.where("bad > 1 AND bad > 0.5 * `all`").select("unit", (F.col("all") - F.col("bad")).alias("clean"))
+    blamed = _blamed(places.where("toxic = 1").join(suspects, "unit").select("own", "unit", "clean").toPandas())
+    told = labelled.sparkSession.createDataFrame([(unit,) for unit in blamed], "told string")
+    whole = counted.where("unit LIKE '% '").withColumn("stem", F.rtrim(F.substring("unit", 1, STEM)))
+    told_by = lambda part: whole.where("bad > 0.5 * `all`").join(F.broadcast(told), F.col("told") == F.col(part), "left_semi")
+    insults = told_by("unit").union(told_by("stem")).distinct().orderBy(F.desc("bad"), "unit").limit(max_insults)
+    others = whole.where("bad < 0.5 * `all`").join(F.broadcast(told), F.col("told") == F.col("stem"), "left_anti")
+    others = others.orderBy(F.xxhash64("unit"), "unit").limit(max_words)
+    positive, negative = ([r.unit.rstrip(" ") for r in part.select("unit").collect()] for part in (insults, others))
     if not positive or not negative:
         return ToxicityModel(np.zeros(TRIPLES, np.float32), 1.0, 5.0)
     # Learn against few clean words first, then also against those that look most toxic.

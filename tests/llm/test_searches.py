@@ -55,3 +55,15 @@ def test_toxicity_of_new_documents(spark):
     held = [(found[k].predicted, y) for k, _, y in rows if found[k].held_out]
     assert sum(p == y for p, y in held) >= 0.97 * len(held)
     assert found[1000].predicted == found[1001].predicted == 0
+
+
+def test_toxicity_by_many_rare_insults(spark):
+    pick = random.Random(5)
+    made = lambda size: "".join(pick.choices("abcdefghilmnoprstu", k=size))
+    words, insults = [made(6) for _ in range(2000)], [made(8) for _ in range(70)]  # made-up words
+    # Each insult is in 1-2% of the toxic documents, always after the same word.
+    text = lambda k: " ".join(pick.choices(words, k=40)) + f" you {insults[k // 4 % 70] if k % 4 == 0 else pick.choice(words)}"
+    docs = spark.createDataFrame([(k, text(k)) for k in range(3000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (docs["doc_id"] % 4 == 0).cast("int").alias("toxic"))
+    held = [r for r in toxicity.toxicity_scores(docs, labels).collect() if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in held) >= 0.97 * len(held)
