@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from statstar.llm.bpe import round_trip
 from statstar.llm.decontaminate import benchmark_passages
+from statstar.llm.filter_audit import filter_orders
 from statstar.llm.licenses import license_scan
 from statstar.llm.neighbours import nearest_neighbours
 from statstar.llm.pieces import tokenizer_path
 from statstar.llm.repeats import without_repeats
 from statstar.llm.secret_ledger import secret_report
+from statstar.llm.shards import place_documents
 from statstar.llm.simhash import near_duplicates
 from statstar.llm.token_counts import count_tokens
 from statstar.llm.token_files import tokenize_to_files
@@ -68,3 +70,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without passages that occurred before."""
     cut = without_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document; shards are even in bytes and keep equal texts together."""
+    placed = place_documents(read_table(spark, tables_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_orders(docs, labels, part=F.col("lang"))
