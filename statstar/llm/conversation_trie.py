@@ -4,8 +4,12 @@ A node of the trie is a distinct sequence of first turns.  The trie is built fro
 its deepest nodes up: at each depth the conversations that end there join the
 nodes that are left over from below, equal sequences are merged, and their last
 turn is stripped for the next depth.  Counts over members and subtrees are sums
-that grow on the way, so each node is complete when it is found.  A depth takes
-one short job.
+that grow on the way, so each node is complete when it is found.
+
+Last turns that a sequence shares with no other are stripped all at once, as
+nothing can be merged there.  Above them, each depth takes one short job, so long
+conversations cost no more jobs than short ones unless they have long parts in
+common.
 
 A turn is known by a digest, and a sequence of turns by the digest of its last
 turn and the sequence before it, so texts are read once and never shuffled.
@@ -17,16 +21,18 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from statstar.llm.staging import stored
 from statstar.session import new_work_dir
 
 _ROOT = b""
-_PATH = "array<struct<node: binary, words: bigint>>"
+_PATH = "array<struct<node: binary, words: bigint, rest: bigint>>"  # rest: words from that turn on
 _LISTED = 1024  # range of conversation ids that are joined into one piece of a list
 _HOT_SHARE, _HOT_CHILDREN = 10_000, 1_000
 
@@ -47,14 +53,15 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     of their own.  Rows without conv_id belong to no conversation.  No conversation
     gives no node.  The digests of one conversation must fit in a task.
     """
+    spark = turns.sparkSession
     paths = _paths(turns, conversations)
-    folder = new_work_dir(turns.sparkSession, "trie")
-    nodes = _peel(paths, folder)
-    if nodes is None:
-        return turns.sparkSession.createDataFrame([], _RESULT)
-    with_parents = _with_parents(nodes)
+    sequences = stored(_with_shared_turns(_sequences(paths)), "trie-sequences")
+    deepest = sequences.agg(F.max("shared")).first()[0]
+    if deepest is None:
+        return spark.createDataFrame([], _RESULT)
+    nodes = stored(_peel(sequences, deepest).unionByName(_tails(sequences)), "trie-nodes")
     none = hashlib.sha256(b"").hexdigest()
-    return with_parents.join(_endings(paths), "node", "left").select(
+    return _with_parents(nodes).join(_endings(paths), "node", "left").select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
         "saved_tokens", F.coalesce("ends_sha256", F.lit(none)).alias("ends_sha256"),
     )
@@ -76,9 +83,7 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         steps = steps.union(conversations.select("conv_id", F.lit(None)))
     gathered = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     columns = gathered.select(F.col("conv_id").cast("long"), F.col("steps.digest"), F.col("steps.words"))
-    written = new_work_dir(turns.sparkSession, "trie-paths")
-    columns.mapInArrow(_chain, f"conv_id long, path {_PATH}").write.parquet(written)
-    paths = turns.sparkSession.read.schema(f"conv_id long, path {_PATH}").parquet(written)
+    paths = stored(columns.mapInArrow(_chain, f"conv_id long, path {_PATH}"), "trie-paths")
     return paths.select("*", F.coalesce(F.element_at("path.node", F.nullif(F.size("path"), F.lit(0))), F.lit(_ROOT)).alias("node"))
 
 
@@ -94,27 +99,54 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 node = hashlib.sha256(node + next(digests)).digest()[:16]
                 nodes.append(node)
             offsets.append(len(nodes))
-        steps = pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), batch.column("words").flatten()], ["node", "words"])
+        words = batch.column("words").flatten()
+        before = np.concatenate([[0], np.cumsum(words.to_numpy(zero_copy_only=False), dtype=np.int64)])
+        rest = np.repeat(before[offsets[1:]], lengths) - before[:-1]
+        steps = pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), words, pa.array(rest)], ["node", "words", "rest"])
         paths = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), steps)
         yield pa.RecordBatch.from_arrays([batch.column("conv_id"), paths], ["conv_id", "path"])
 
 
-def _peel(paths: DataFrame, folder: str) -> DataFrame | None:
-    """All nodes, written one depth after another; None without conversations."""
-    spark = paths.sparkSession
-    ended = paths.groupBy("node").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.first("path").alias("path")
+def _sequences(paths: DataFrame) -> DataFrame:
+    """Every distinct conversation once, with its smallest id and how many there are."""
+    return paths.groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.first("path").alias("path"))
+
+
+def _with_shared_turns(sequences: DataFrame) -> DataFrame:
+    """Add ``shared``: how many first turns each sequence has in common with any other."""
+    passed = sequences.select("conv_id", F.posexplode("path").alias("place", "step"))
+    counts = passed.groupBy("step.node").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id"), F.min("place").alias("place"))
+    own = counts.where("n = 1").groupBy("conv_id").agg(F.min("place").alias("shared"))
+    return sequences.join(own, "conv_id", "left").withColumn("shared", F.coalesce("shared", F.size("path")))
+
+
+def _tails(sequences: DataFrame) -> DataFrame:
+    """The nodes that only one sequence passes."""
+    # The steps take their parent along, so that no exploded row holds a whole path.
+    steps = F.expr("transform(path, (step, k) -> struct(step.node, step.rest, if(k > 0, path[k - 1].node, X'') AS parent))")
+    turns = F.size("path").alias("turns")
+    tails = sequences.select("conv_id", "n_convs", "shared", turns, F.posexplode(steps).alias("place", "step")).where("place >= shared")
+    return tails.select(
+        "step.node", "conv_id", "n_convs", (F.col("place") + 1 < F.col("turns")).cast("long").alias("n_children"),
+        F.lit(1).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("step.rest")).alias("saved_tokens"),
+        "step.parent", (F.col("place") + 1).alias("depth"),
     )
-    ended = ended.select(
-        "*", *[F.lit(0).cast("long").alias(name) for name in ("n_children", "n_leaves", "saved_tokens")],
-        F.size("path").alias("depth"),
+
+
+def _peel(sequences: DataFrame, deepest: int) -> DataFrame:
+    """The nodes that several sequences share, and the root, written one depth after another."""
+    spark = sequences.sparkSession
+    more = F.col("shared") < F.size("path")
+    rest = F.when(more, F.expr("path[shared].rest")).otherwise(0)
+    stripped = sequences.select(
+        F.expr("if(shared > 0, path[shared - 1].node, X'')").alias("node"), "conv_id", "n_convs",
+        F.slice("path", 1, F.col("shared")).alias("path"), more.cast("long").alias("n_children"), more.cast("long").alias("n_leaves"),
+        ((F.col("n_convs") - 1) * rest).alias("saved_tokens"), F.col("shared").alias("depth"),
     )
-    ends = os.path.join(folder, "ends")
-    ended.write.partitionBy("depth").parquet(ends)
-    ended = spark.read.schema(ended.schema).parquet(ends)
-    deepest = ended.agg(F.max("depth")).first()[0]
-    if deepest is None:
-        return None
+    folder = new_work_dir(spark, "trie")
+    ended = os.path.join(folder, "ended")
+    stripped.write.partitionBy("depth").parquet(ended)
+    ended = spark.read.schema(stripped.schema).parquet(ended)
     columns = [name for name in ended.columns if name != "depth"]
     below = None
     for depth in range(deepest, -1, -1):
@@ -125,7 +157,8 @@ def _peel(paths: DataFrame, folder: str) -> DataFrame | None:
         written = os.path.join(folder, "nodes", f"depth={depth}")
         merged.write.parquet(written)
         below = spark.read.schema(merged.schema).parquet(written)
-    return spark.read.schema(below.schema.add("depth", IntegerType())).parquet(os.path.join(folder, "nodes"))
+    schema = below.drop("path").schema.add("depth", IntegerType())
+    return spark.read.schema(schema).parquet(os.path.join(folder, "nodes"))
 
 
 def _stripped(below: DataFrame, depth: int) -> DataFrame:
@@ -152,10 +185,9 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
     """Add parent_conv_id; parents of very many nodes are sent to all tasks, as they can only be few."""
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
     limit = max(nodes.count() // _HOT_SHARE, _HOT_CHILDREN)
-    rows = nodes.drop("path")
     many = F.broadcast(parents.where(F.col("n_children") > limit).drop("n_children"))
     few = parents.where(F.col("n_children").between(1, limit)).drop("n_children")
-    return rows.join(many, "parent").unionByName(rows.join(many, "parent", "left_anti").join(few, "parent", "left"))
+    return nodes.join(many, "parent").unionByName(nodes.join(many, "parent", "left_anti").join(few, "parent", "left"))
 
 
 def _endings(paths: DataFrame) -> DataFrame:

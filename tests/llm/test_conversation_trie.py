@@ -51,6 +51,17 @@ def test_trie_equals_a_plain_one(spark, monkeypatch):
     assert _rows(got) == _plain(conversations)
 
 
+def test_long_conversations_take_few_jobs(spark):
+    # Made-up turns; the two conversations differ from the third turn on, and one comes twice.
+    long = {k: [("user", str(n if n < 2 else n * 2 + k % 2)) for n in range(3000)] for k in (1, 2, 3)}
+    rows = [(c, k, *turn) for c, found in long.items() for k, turn in enumerate(found)]
+    got = _rows(trie.conversation_trie(spark.createDataFrame(rows, SCHEMA)))
+    assert len(got) == 1 + 2 + 2 * 2998
+    by_place = {(r[0], r[1]): r for r in got}
+    assert by_place[1, 2][:7] == (1, 2, 1, 3, 2, 2, 2 + 2998)
+    assert by_place[2, 3][2:7] == (1, 1, 1, 1, 0) and by_place[1, 3000][2:7] == (1, 2, 0, 1, 1)
+
+
 def test_odd_turns(spark):
     # Made-up turns: a missing number comes first, a repeated row is a turn of its own, one row has no conversation.
     rows = [(1, 5, "u", "b"), (1, None, "u", "a"), (2, 0, "u", "a"), (2, 0, "u", "a"), (None, 0, "u", "a")]
