@@ -31,3 +31,18 @@ BELOW = "Below Average"
 
 # Name of the published benchmark view.
 BENCHMARK_VIEW = "vw_regional_mortality_benchmark"
+
+# Series shorter than this many observed years give no trend and no outliers.
+MIN_SERIES_YEARS = 10
+
+# An observation is an outlier beyond this many typical deviations of its series.
+OUTLIER_FACTOR = 10.0
+
+# Year that trends are projected to.
+TARGET_YEAR = 2030
+
+# Observations that two indicators must share to be correlated.
+MIN_SHARED_OBSERVATIONS = 10
+
+# Income groups from poorest to richest.
+INCOME_ORDER = ("Low Income", "Lower Middle Income", "Upper Middle Income", "High Income")

@@ -136,6 +136,22 @@ def parse_facts(kept: DataFrame) -> DataFrame:
     return guard_malformed(kept).select("src_seq", *fact_projection())
 
 
+def parse_observations(kept: DataFrame) -> DataFrame:
+    """Typed fact rows with the cells that the star leaves out of its grain.
+
+    Beside ``src_seq`` and the fact columns: quintile_code, residence_code,
+    time_period (as delivered) and feed_file.
+    """
+    return guard_malformed(kept).select(
+        "src_seq",
+        *fact_projection(),
+        code_of("wealth_quintile").alias("quintile_code"),
+        code_of("residence").alias("residence_code"),
+        "time_period",
+        "feed_file",
+    )
+
+
 def area_labels(kept: DataFrame) -> DataFrame:
     """(src_seq, country_code, country_name) of kept lines."""
     return kept.select(

@@ -71,4 +71,19 @@ dim_sex AS (
 ),
 dim_domain AS (
     SELECT domain_name, program FROM domain_program
+),
+observation AS (
+    SELECT f.*, k.feed_file, k.time_period,
+           split_part(k.wealth_quintile, ': ', 1) AS quintile_code,
+           split_part(k.residence, ': ', 1) AS residence_code
+    FROM fact f JOIN (SELECT *, row_number() OVER (ORDER BY src_seq) AS id FROM kept) k ON k.id = f.id
+),
+observed AS (
+    SELECT country_code, indicator_code, sex_code, quintile_code, residence_code, year, arg_max(value, id) AS value
+    FROM observation WHERE isfinite(value)
+    GROUP BY ALL
+),
+observed_total AS (
+    SELECT country_code, indicator_code, year, value FROM observed
+    WHERE sex_code = '_T' AND quintile_code = '_T' AND residence_code = '_T'
 )

@@ -170,6 +170,32 @@ def previous_values(
     )
 
 
+def running_sum(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    seq_col: str,
+    value_col: str,
+    out_col: str,
+    width: int = CHUNK_WIDTH,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the partition's rows up to and including this one.
+
+    Rows are ordered by the unique ``seq_col``; partition keys must be non-null.
+    As in :func:`previous_values`, no task holds more than one chunk of a
+    partition: the sums of earlier chunks enter as a marker row.
+    """
+    partition_cols = list(partition_cols)
+    group_cols = partition_cols + ["_chunk"]
+    chunked = df.withColumn("_chunk", chunk_of(seq_col, width)).withColumn("_value", F.col(value_col).cast("long"))
+    sums = chunked.groupBy(*group_cols).agg(F.sum("_value").alias("_sum"))
+    earlier = Window.partitionBy(*partition_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*group_cols, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"))
+    unioned = _with_markers(chunked, carry, {"_value": F.col("_carry")})
+    so_far = Window.partitionBy(*group_cols).orderBy("_marker", seq_col).rowsBetween(Window.unboundedPreceding, 0)
+    out = unioned.withColumn(out_col, F.sum("_value").over(so_far)).where(F.col("_marker") == 1)
+    return out.select(*df.columns, out_col)
+
+
 def running_max_before(
     df: DataFrame, seq_col: str, value_col: str, out_col: str, width: int = CHUNK_WIDTH
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statstar.operators import analysis, feed_audit, panels, quality
-from statstar.operators.clean import kept_lines
+from statstar.operators import analysis, feed_audit, history, panels, quality, series
+from statstar.operators.clean import kept_lines, parse_observations
 from statstar.operators.star import Star, build_star
+from statstar.operators.star import dim_country as dim_country_of
 from statstar.plans import merge
 from statstar.plans.load import default_location, load_star
 from statstar.sources import views
@@ -239,6 +240,46 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panels.revision_changes(_star(spark, tables_dir))
 
 
+# --- history and yearly series --------------------------------------------------------------
+
+
+def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, kept = _kept(spark, tables_dir)
+    return parse_observations(kept)
+
+
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each observation ever had, with the ids between which it was valid."""
+    return history.observation_history(_observations(spark, tables_dir))
+
+
+def yearly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series with the years between its observations filled in."""
+    return series.yearly_panel(series.observed_values(_observations(spark, tables_dir)))
+
+
+def series_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations that break out of their own series."""
+    return series.series_outliers(series.observed_values(_observations(spark, tables_dir)))
+
+
+def trend_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly trend of every series and where it leads by the target year."""
+    return series.trend_projection(series.observed_values(_observations(spark, tables_dir)))
+
+
+def indicator_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of every two indicators over all areas and years."""
+    return series.indicator_correlations(series.observed_values(_observations(spark, tables_dir)))
+
+
+def income_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank correlation of income group and value, for every indicator and year."""
+    tables, kept = _kept(spark, tables_dir)
+    observed = series.observed_values(parse_observations(kept))
+    return series.income_correlation(observed, dim_country_of(kept, tables.meta))
+
+
 # --- analyses -------------------------------------------------------------------------------
 
 
