@@ -4,6 +4,7 @@ Examples::
 
     python -m statstar.plans.cli list
     python -m statstar.plans.cli load --tables /data/indicators --out /warehouse/indicators
+    python -m statstar.plans.cli load --tables /data/indicators --csv /deliveries --out /warehouse/indicators
     python -m statstar.plans.cli run period_change --tables /data/indicators --out /reports/pc
     python -m statstar.plans.cli run period_change --star /warehouse/indicators
     python -m statstar.plans.cli ingest-stream --landing /landing --tables /data/indicators \\
@@ -23,7 +24,7 @@ import inspect
 import sys
 
 from statstar.plans import jobs
-from statstar.plans.load import load_star
+from statstar.plans.load import load_star, load_star_csv
 from statstar.plans.reports import run_report
 from statstar.session import build_session
 from statstar.sources.star_store import read_star
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
 
     load = sub.add_parser("load", help="build, validate and commit the star schema")
     load.add_argument("--tables", required=True, help="folder with the input Parquet tables")
+    load.add_argument("--csv", nargs="+", help="read the feed from these CSV files or folders instead")
     load.add_argument("--out", required=True, help="star location (versions are kept under it)")
 
     run = sub.add_parser("run", help="run one job")
@@ -67,9 +69,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(app_name=f"statstar-{args.command}")
     if args.command == "load":
-        result = load_star(load_tables(spark, args.tables), args.out)
+        if args.csv:
+            result = load_star_csv(spark, args.csv, args.tables, args.out)
+        else:
+            result = load_star(load_tables(spark, args.tables), args.out)
         print(f"committed version {result.version} under {result.location}")
-        result.table_row_counts.show(truncate=False)
+        result.report.show(1000, truncate=False)
     elif args.command == "run":
         if args.star:
             df = run_report(args.job, read_star(spark, args.star))

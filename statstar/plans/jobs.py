@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statstar.operators import analysis, feed_audit, history, panels, quality, series
+from statstar.operators import analysis, feed_audit, history, mart, panels, quality, series
 from statstar.operators.clean import kept_lines, parse_observations
 from statstar.operators.star import Star, build_star
 from statstar.operators.star import dim_country as dim_country_of
 from statstar.plans import merge
 from statstar.plans.load import default_location, load_star
 from statstar.sources import views
-from statstar.sources.star_store import register_tables
+from statstar.sources.star_store import publish_table, read_report, register_tables
 from statstar.sources.tables import FeedTables, load_tables
 
 # Catalog database the published views read from.
@@ -43,6 +43,18 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.star.fact_observation()
 
 
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole load; return the figures stored with it, read back from the newest complete load."""
+    location = load_star(load_tables(spark, tables_dir), default_location(spark, tables_dir)).location
+    return read_report(spark, location)
+
+
+def reporting_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole load, publish one flat table of it for reporting tools, read that table."""
+    result = load_star(load_tables(spark, tables_dir), default_location(spark, tables_dir))
+    return publish_table(mart.reporting_mart(result.star), result.location, REPORTING_DATABASE, "reporting_mart")
+
+
 def dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country dimension of the feed: latest label, region and income group per code."""
     return _star(spark, tables_dir).dim_country

@@ -16,8 +16,8 @@ table.
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -45,28 +45,25 @@ CSV_FEED_COLUMNS = (
 # A byte-order mark some editors put before the first header.
 BYTE_ORDER_MARK = "\ufeff"
 
+# Files whose headers are read at the same time.
+HEADER_READERS = 16
 
-def _column_names(header: str) -> list[str]:
-    """Names of a header line's columns: lower case, without labels."""
-    fields = next(csv.reader([header.lstrip(BYTE_ORDER_MARK)]))
-    return [field.partition(":")[0].strip().lower() for field in fields]
 
+def _column_names(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Names of a file's columns: lower case, without labels.  Only the start of the file is read."""
+    header = spark.read.csv(file, header=True, quote='"', escape='"', encoding="UTF-8").columns
+    return tuple(field.lstrip(BYTE_ORDER_MARK).strip('"').partition(":")[0].strip().lower() for field in header)
 
-def _files_by_columns(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files of each column order, from the first line of every file.
 
-    Files are listed on Spark's driver as for any read, and so are their headers.
-    """
-    lines = spark.read.text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "row").alias("header"))
+def _files_by_columns(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of each column order; files without any line are left out."""
+    files = sorted(unquote(file) for file in spark.read.text(paths).inputFiles())
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda file: _column_names(spark, file), files))
     found: dict[tuple[str, ...], list[str]] = {}
-    for row in headers.orderBy("file").collect():
-        found.setdefault(tuple(_column_names(row.header)), []).append(unquote(row.file))
+    for file, names in zip(files, headers):
+        if names:
+            found.setdefault(names, []).append(file)
     return found
 
 

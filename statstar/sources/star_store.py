@@ -7,9 +7,9 @@ newest committed version, so they always see one complete set: a run that
 stops half-way leaves an uncommitted folder that nobody reads, and a rerun
 simply commits a new, identical version.
 
-Facts are written sorted by indicator, year and id inside each file, so the
-row groups of every file cover narrow ranges of the columns every analysis
-filters on and their statistics let later scans skip most of the data.
+Facts are stored in order of indicator, year and id: each file covers a narrow
+range of indicators and a common indicator spans several files, so the statistics
+of files and row groups let every analysis skip most of the data.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statstar.operators.star import STAR_TABLES, Star, star_from_tables
@@ -27,6 +27,9 @@ from statstar.operators.star import STAR_TABLES, Star, star_from_tables
 # Folder of commit markers, one per committed version.
 COMMITS = "_commits"
 
+# Name of the stored load report inside a version.
+REPORT = "load_report"
+
 
 def new_version() -> str:
     """A fresh version name; names sort by creation time."""
@@ -45,16 +48,16 @@ def write_version(star: Star, location: str, version: str) -> None:
 
     The five writes are independent Spark jobs submitted from a thread
     pool, so the small dimension jobs run beside the fact job instead of
-    after it.  Fact files keep the partitioning of the id numbering (bounded
-    chunks of arrival order, so files are balanced whatever the key skew)
-    and are sorted by (indicator, year, id) inside, without another shuffle.
-    Any failed write raises here; the version then stays uncommitted.
+    after it.  Facts are split into ranges of (indicator, year, id), which are
+    even however common an indicator is, and sorted inside.  Any failed write
+    raises here; the version then stays uncommitted.
     """
 
     def write(name: str) -> None:
         table = star.table(name)
         if name == "fact_observation":
-            table = table.sortWithinPartitions("indicator_code", "year", "id")
+            order = ["indicator_code", "year", "id"]
+            table = table.repartitionByRange(*order).sortWithinPartitions(*order)
         table.write.mode("errorifexists").parquet(version_path(location, version, name))
 
     with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
@@ -62,6 +65,16 @@ def write_version(star: Star, location: str, version: str) -> None:
             future.result()
 
 
+def write_report(report: DataFrame, location: str, version: str) -> None:
+    """Store the figures of a load with the (uncommitted) version they describe."""
+    report.coalesce(1).write.mode("errorifexists").parquet(version_path(location, version, REPORT))
+
+
+def read_report(spark: SparkSession, location: str, version: str | None = None) -> DataFrame:
+    """(section, item, amount) as stored by the current (or a given) committed load."""
+    return spark.read.parquet(version_path(location, version or current_version(spark, location), REPORT))
+
+
 def commit_version(spark: SparkSession, location: str, version: str) -> None:
     """Make a fully written version visible to readers."""
     marker = spark.range(1).select(F.lit(version).alias("version"))
@@ -117,14 +130,37 @@ def register_tables(
     created at ``database_location`` when given (default: under the star
     location), never in the session's default warehouse folder.
     """
-    db_path = (database_location or os.path.join(location, "_catalog", database)).replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{db_path}'")
+    _create_database(spark, database, database_location or os.path.join(location, "_catalog", database))
     for name in STAR_TABLES:
-        path = version_path(location, version, name).replace("'", "\\'")
-        qualified = f"{database}.{name}"
-        if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        _point_table(spark, f"{database}.{name}", version_path(location, version, name))
+
 
+def _create_database(spark: SparkSession, database: str, path: str) -> None:
+    quoted = path.replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{quoted}'")
+
+
+def _point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Let a catalog table read the Parquet files under ``path``, creating it if absent."""
+    quoted = path.replace("'", "\\'")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        spark.sql(f"REFRESH TABLE {table}")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{quoted}'")
+
+
+def publish_table(rows: DataFrame, location: str, database: str, name: str) -> DataFrame:
+    """Store ``rows`` as catalog table ``database.name``, replacing what it held as a whole.
+
+    The rows are written to a new folder under ``location`` first.  Readers see the
+    table's previous rows until a single change of its location, and a write that
+    fails changes nothing for them.  Previous folders are left in place, as queries
+    may still read them.
+    """
+    spark = rows.sparkSession
+    path = version_path(location, new_version(), name)
+    rows.write.mode("errorifexists").parquet(path)
+    _create_database(spark, database, os.path.join(location, "_catalog", database))
+    _point_table(spark, f"{database}.{name}", path)
+    return spark.table(f"{database}.{name}")

@@ -62,8 +62,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, tables_dir: str) -> FeedTables:
     """Lazily open the feed and lookup tables stored as Parquet in ``tables_dir``."""
+    return with_lookups(read_table(spark, tables_dir, "indicator_feed"), tables_dir)
+
+
+def with_lookups(feed: DataFrame, tables_dir: str) -> FeedTables:
+    """A feed from anywhere with the lookup tables of ``tables_dir``."""
+    spark = feed.sparkSession
     return FeedTables(
-        feed=read_table(spark, tables_dir, "indicator_feed"),
+        feed=feed,
         catalog=read_table(spark, tables_dir, "indicator_catalog"),
         meta=read_table(spark, tables_dir, "country_meta"),
         programs=read_table(spark, tables_dir, "domain_program"),

@@ -5,17 +5,23 @@ Feeds here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import feeds
 from statstar import build_star
-from statstar.plans.load import StarValidationError, load_star
+from statstar.operators.mart import reporting_mart
+from statstar.plans import load
+from statstar.plans.load import StarValidationError, load_star, load_star_csv
 from statstar.sources import views
-from statstar.sources.star_store import committed_versions, read_star, register_tables
+from statstar.sources.star_store import committed_versions, publish_table, read_report, read_star, register_tables
 from compare import compare_rows
 
 
@@ -34,10 +40,94 @@ def test_load_commits_the_same_tables_as_derived(spark):
         a = [tuple(r) for r in stored.table(name).collect()]
         b = [tuple(r) for r in derived.table(name).collect()]
         assert compare_rows(a, b) == [], name
-    counts = {r.table_name: r.row_count for r in result.table_row_counts.collect()}
-    assert counts == {"dim_country": 2, "dim_indicator": 1, "dim_sex": 3, "dim_domain": 3,
-                      "fact_observation": 3}
-    assert result.ingest_counts.first().asDict() == {"total_rows": 3, "kept_rows": 3, "dropped_rows": 0}
+    report = {(r.section, r.item): r.amount for r in read_report(spark, location).collect()}
+    assert report == {
+        ("lines", "total"): 3, ("lines", "kept"): 3, ("lines", "dropped"): 0, ("codes", "countries"): 2, ("codes", "indicators"): 1,
+        ("lines_by_domain", "Health"): 3, ("facts_by_domain", "Health"): 3, ("table_rows", "dim_country"): 2,
+        ("table_rows", "dim_indicator"): 1, ("table_rows", "dim_sex"): 3, ("table_rows", "dim_domain"): 3,
+        ("table_rows", "fact_observation"): 3,
+    }
+
+
+def test_facts_that_differ_from_the_feed_stop_the_load(spark, monkeypatch):
+    t = feeds.tables(spark, [feeds.line(1), feeds.line(2)])
+    location = _location()
+    load_star(t, location)
+    lossy = lambda tables: replace(build_star(tables), fact=build_star(tables).fact.where("seq = 1"))
+    monkeypatch.setattr(load, "build_star", lossy)
+    with pytest.raises(StarValidationError, match="all: 2 kept lines, 1 facts"):
+        load_star(t, location)
+    assert len(committed_versions(spark, location)) == 1
+    assert {r.amount for r in read_report(spark, location).where("item = 'fact_observation'").collect()} == {2}
+
+
+def test_fact_files_hold_narrow_indicator_ranges(spark):
+    codes = ["IND_A"] * 600 + ["IND_B", "IND_C", "IND_D"] * 100
+    rows = [feeds.line(k, indicator=f"{code}: Name", period=str(1990 + k % 30)) for k, code in enumerate(codes)]
+    location = _location()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        version = load_star(feeds.tables(spark, rows, catalog=[(c, "Health") for c in set(codes)]), location).version
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = []
+    for file in glob.glob(os.path.join(location, version, "fact_observation", "*.parquet")):
+        meta = pq.ParquetFile(file).metadata
+        column = meta.schema.names.index("indicator_code")
+        stats = [meta.row_group(g).column(column).statistics for g in range(meta.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats), meta.num_rows))
+    ranges.sort()
+    assert len(ranges) == 8 and max(rows for *_, rows in ranges) < 250
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sum(low == high == "IND_A" for low, high, _ in ranges) >= 4
+
+
+def test_published_table_is_replaced_as_a_whole(spark):
+    rows = [feeds.line(1), feeds.line(2, area="BB: Beta", sex="_U: Unknown", value="n/a")]
+    result = load_star(feeds.tables(spark, rows), _location())
+    table = publish_table(reporting_mart(result.star), result.location, "mart_test_db", "mart")
+    assert [tuple(r) for r in table.orderBy("id").collect()] == [
+        (1, "AA", "Alpha", "North", "Low Income", "IND_A", "Indicator A", "%", "Health", "Care", "_T", "Total", 2024, 1.0, "Normal value"),
+        (2, "BB", "Beta", "Unknown", "Unknown", "IND_A", "Indicator A", "%", "Health", "Care", "_U", None, 2024, None, "Normal value"),
+    ]
+    failing = table.select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(failing, result.location, "mart_test_db", "mart")
+    assert spark.table("mart_test_db.mart").count() == 2
+    publish_table(table.where("id = 1"), result.location, "mart_test_db", "mart")
+    assert [r.id for r in spark.table("mart_test_db.mart").collect()] == [1]
+
+
+CSV_HEADER = (
+    "REF_AREA:Geographic area,INDICATOR:Indicator,SEX:Sex,TIME_PERIOD:Time period,OBS_VALUE:Observation Value,"
+    "LOWER_BOUND:Lower Bound,UPPER_BOUND:Upper Bound"
+)
+
+
+def test_load_from_csv_files(spark):
+    folder, lookups = _location(), _location()
+    t = feeds.tables(spark, [])
+    for name, table in (("indicator_catalog", t.catalog), ("country_meta", t.meta), ("domain_program", t.programs)):
+        table.write.parquet(os.path.join(lookups, f"{name}.parquet"))
+    files = {
+        "a.csv": f"{CSV_HEADER},UNIT_MEASURE:Unit of measure\nAA: Old,IND_A: One,_T: Total,2001,1,,,PCNT: %\nBB: B,OUT: x,F: Female,soon\n",
+        "b.csv": f"OBS_STATUS:Observation Status,{CSV_HEADER}\nR: Revised,AA: New,IND_A: Two,F: Female,2002-05,2,1,3\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write(text)
+    location = _location()
+    star = load_star_csv(spark, folder, lookups, location).star
+    assert [tuple(r) for r in star.fact_observation().orderBy("id").collect()] == [
+        (1, "AA", "IND_A", "_T", 2001, 1.0, None, None, "", ""), (2, "AA", "IND_A", "F", 2002, 2.0, 1.0, 3.0, "", "Revised"),
+    ]
+    assert [r.country_name for r in star.dim_country.collect()] == ["New"]
+    assert [(r.indicator_name, r.unit_of_measure) for r in star.dim_indicator.collect()] == [("One", "%")]
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as out:
+        out.write("REF_AREA,INDICATOR\nAA: A,IND_A: One\n")
+    with pytest.raises(ValueError, match="lack required columns"):
+        load_star_csv(spark, folder, lookups, location)
+    assert len(committed_versions(spark, location)) == 1
 
 
 def test_rerun_commits_a_new_complete_version(spark):

@@ -16,7 +16,7 @@ from statstar.plans.load import load_star
 from statstar.sources.star_store import read_star
 from statstar.sources.tables import load_tables
 
-SKIP = {"build_star_schema", "publish_benchmark_view", "incremental_star_merge"}
+SKIP = {"build_star_schema", "load_report", "reporting_mart", "publish_benchmark_view", "incremental_star_merge"}
 QUERIES = sorted(
     n for n in dir(jobs)
     if not n.startswith("_") and callable(getattr(jobs, n)) and n not in SKIP
