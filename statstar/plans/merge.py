@@ -14,12 +14,12 @@ Layout under the store location (``a`` names one attempt at a batch)::
 
     facts/batch=<n>/attempt=<a>/...          facts appended by batch n
     dims/batch=<n>/attempt=<a>/<table>/...   the four dimensions after batch n
-    _commits/batch-<n>.json                  marker: attempt, last src_seq, fact count
+    _commits/batch-<n>/                      marker: attempt, last src_seq, fact count
 
 A batch becomes visible only when its marker is written, after its facts
 and dimensions, and readers take only the committed attempt of each batch.
-A batch has one marker, created only where none is: of two writers of the
-same batch, the second fails.
+A batch has one marker, which appears as a whole and only where none is: of two
+writers of the same batch, the second fails.
 A stopped attempt leaves folders that nobody reads; rerunning the batch
 writes a new attempt, so nothing is ever overwritten or deleted.  Lines at
 or below the last committed ``src_seq`` are skipped, so reruns and
@@ -29,12 +29,10 @@ tables equal a full rebuild over the same lines.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from dataclasses import asdict, dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +48,7 @@ from statstar.operators.star import (
     with_country_metadata,
 )
 from statstar.session import new_work_dir
+from statstar.sources.commits import publish, published
 from statstar.sources.tables import FeedTables, load_tables
 
 DIMENSIONS = ("dim_country", "dim_indicator", "dim_sex", "dim_domain")
@@ -67,21 +66,14 @@ class MergeState:
 
 EMPTY_STATE = MergeState(batch=-1, last_src_seq=-(2**62), fact_count=0)
 
+COMMITS = "_commits"
 MARKER_SCHEMA = "batch long, attempt string, last_src_seq long, fact_count long"
 
 
 def _commit(spark: SparkSession, location: str, state: MergeState) -> None:
-    """Create the batch's marker; fails if another writer has created it."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(location, "_commits", f"batch-{state.batch}.json"))
-    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        out = files.create(marker, False)
-    except Py4JJavaError as exc:
-        if "AlreadyExists" in str(exc.java_exception):
-            raise RuntimeError(f"another writer has committed batch {state.batch}") from exc
-        raise
-    out.write(json.dumps(asdict(state)).encode())
-    out.close()
+    """Publish the batch; fails if another writer has."""
+    if not publish(spark, os.path.join(location, COMMITS), f"batch-{state.batch}", asdict(state)):
+        raise RuntimeError(f"another writer has committed batch {state.batch}")
 
 
 def _dims_dir(location: str, batch: int, attempt: str, table: str) -> str:
@@ -94,12 +86,7 @@ def _facts_dir(location: str, batch: int, attempt: str) -> str:
 
 def _markers(spark: SparkSession, location: str) -> list:
     """Committed markers by batch."""
-    try:
-        rows = spark.read.schema(MARKER_SCHEMA).json(os.path.join(location, "_commits", "*")).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return []
-        raise
+    rows = published(spark, os.path.join(location, COMMITS), "batch-", MARKER_SCHEMA)
     return sorted(rows, key=lambda row: row.batch)
 
 
