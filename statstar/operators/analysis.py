@@ -496,11 +496,13 @@ def benchmark_vs_known_mean(
 ) -> DataFrame:
     """As :func:`benchmark_vs_mean`, with the mean over listed areas only.
 
-    The mean over the joined rows is a scalar subquery rather than an
-    unpartitioned window, so the rows are never gathered into one task.
+    The mean is a scalar subquery rather than an unpartitioned window, so the
+    rows are never gathered into one task; it needs only the listed codes.
     """
-    rows = slice_facts(star, indicator, year=year)
-    mean = rows.select(F.avg("value")).scalar()
+    whole = slice_facts(star, indicator, year=year, named=False)
+    listed = star.names().select("country_code")
+    mean = whole.join(listed, "country_code", "left_semi").select(F.avg("value")).scalar()
+    rows = whole.join(star.names(), "country_code", "inner")
     return _benchmark_rows(rows, mean, mean).orderBy(
         F.desc_nulls_last("mortality_rate"), "country_name"
     )

@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 # Width of a sequence chunk: the most rows one window partition may hold.
 CHUNK_WIDTH = 1 << 16
 
-# Chunks summarised per second-level group when scanning the chunk table.
-SCAN_FANOUT = 4096
+# Chunks summarised by one row of the next level when scanning the chunk table, and
+# levels below the top one.  Chunk numbers of 64-bit sequences have at most 47 bits,
+# so no task scans more than 1 << 16 rows, however sparse the sequence is.
+SCAN_FANOUT = 1 << 16
+SCAN_LEVELS = 2
 
 
 def chunk_of(seq: str | Column, width: int = CHUNK_WIDTH) -> Column:
@@ -40,36 +43,33 @@ def exclusive_scan(
     how: str,
     out_col: str,
     fanout: int = SCAN_FANOUT,
+    levels: int = SCAN_LEVELS,
 ) -> DataFrame:
     """Add ``out_col``: the sum or max of ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` must be a unique integer key (a chunk number).  The scan runs
-    in two levels so that no task sees more than ``fanout`` rows of the table,
-    plus one task that scans one summary row per ``fanout`` keys.  The first
-    row gets 0 for a sum and null for a max.
+    ``order_col`` must be a unique integer key (a chunk number).  Groups of
+    ``fanout`` keys are summed up, the sums are scanned in the same way, and so on
+    for ``levels`` levels, so no task sees more than ``fanout`` rows but for the
+    one that scans the top level.  The first row gets 0 for a sum and null for a max.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported scan: {how}")
     agg = F.sum if how == "sum" else F.max
-    group = F.floor(F.col(order_col) / F.lit(fanout)).cast("long")
-    t = table.withColumn("_scan_group", group)
-    group_totals = t.groupBy("_scan_group").agg(agg(value_col).alias("_group_total"))
-    before = Window.orderBy("_scan_group").rowsBetween(Window.unboundedPreceding, -1)
-    group_prefix = group_totals.select(
-        "_scan_group", agg("_group_total").over(before).alias("_group_prefix")
-    )
-    inner = Window.partitionBy("_scan_group").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    t = t.withColumn("_inner_prefix", agg(value_col).over(inner))
-    t = t.join(group_prefix, "_scan_group", "left")
+    group, before = f"_scan_group_{levels}", f"_before_group_{levels}"
+    t = table.withColumn(group, F.floor(F.col(order_col) / F.lit(fanout)).cast("long"))
+    totals = t.groupBy(group).agg(agg(value_col).alias("_group_total"))
+    if levels > 1:
+        totals = exclusive_scan(totals, group, "_group_total", how, before, fanout, levels - 1)
+    else:
+        earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.withColumn(before, agg("_group_total").over(earlier))
+    inner = Window.partitionBy(group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("_inner", agg(value_col).over(inner)).join(totals.select(group, before), group, "left")
     if how == "sum":
-        combined = F.coalesce(F.col("_group_prefix"), F.lit(0)) + F.coalesce(
-            F.col("_inner_prefix"), F.lit(0)
-        )
+        combined = F.coalesce(F.col(before), F.lit(0)) + F.coalesce(F.col("_inner"), F.lit(0))
     else:
-        combined = F.greatest(F.col("_group_prefix"), F.col("_inner_prefix"))
-    return t.withColumn(out_col, combined).drop("_scan_group", "_group_prefix", "_inner_prefix")
+        combined = F.greatest(before, "_inner")
+    return t.withColumn(out_col, combined).drop(group, before, "_inner")
 
 
 def _with_markers(rows: DataFrame, markers: DataFrame, marker_values: dict[str, Column]) -> DataFrame:

@@ -236,29 +236,33 @@ def null_audit(fact: DataFrame) -> DataFrame:
     )
 
 
-def _not_in_count(fact: DataFrame, column: str, dim: DataFrame, key: str) -> DataFrame:
+def _not_in_count(codes: DataFrame, column: str, dim: DataFrame, key: str) -> DataFrame:
     """One row: facts whose ``column`` is NOT IN the dimension keys (SQL semantics).
 
-    An empty dimension makes every fact count, null codes included; a null
-    key in the dimension makes the count 0; otherwise non-null codes that
-    match no key count.  The match itself is an ordinary anti join.
+    ``codes`` counts the facts (``rows``) of each code.  An empty dimension makes
+    every fact count, null codes included; a null key in the dimension makes the
+    count 0; otherwise non-null codes that match no key count.
     """
     keys = dim.select(F.col(key).alias("_key"))
     dim_rows = keys.select(F.count(F.lit(1))).scalar()
     dim_null_keys = keys.select(F.count_if(F.col("_key").isNull())).scalar()
-    unmatched = fact.select(column).join(keys, F.col(column) == F.col("_key"), "left_anti")
+    unmatched = codes.join(keys, F.col(column) == F.col("_key"), "left_anti")
+    facts = F.coalesce(F.sum("rows"), F.lit(0))
+    coded = F.coalesce(F.sum(F.when(F.col(column).isNotNull(), F.col("rows"))), F.lit(0))
     return unmatched.agg(
-        F.when(dim_rows == 0, F.count(F.lit(1)))
-        .when(dim_null_keys > 0, F.lit(0).cast("long"))
-        .otherwise(F.count(column))
-        .alias("orphan_count")
+        F.when(dim_rows == 0, facts).when(dim_null_keys > 0, F.lit(0)).otherwise(coded).cast("long").alias("orphan_count")
     )
 
 
 def orphan_audit(star: Star) -> DataFrame:
-    """Facts whose country, indicator or sex code has no dimension row; three rows."""
+    """Facts whose country, indicator or sex code has no dimension row; three rows.
+
+    Facts are counted per combination of codes first, so only these few rows
+    meet the dimensions.
+    """
+    codes = star.fact.groupBy(*[column for _, column, _, _ in REFERENCES]).agg(F.count(F.lit(1)).alias("rows"))
     parts = [
-        _not_in_count(star.fact, column, star.table(dim), key).select(
+        _not_in_count(codes, column, star.table(dim), key).select(
             F.lit(check).alias("check_type"), "orphan_count"
         )
         for check, column, dim, key in REFERENCES
@@ -269,13 +273,16 @@ def orphan_audit(star: Star) -> DataFrame:
 def orphan_facts(star: Star) -> DataFrame:
     """Each fact and dimension pair an inner join would drop: (id, check_type, code).
 
-    A null code never matches, so it is listed as unmatched.  Orphans are
-    found by ``seq`` and only they are joined to the narrow id numbering.
+    A null code never matches, so it is listed as unmatched.  Codes without a
+    dimension row are found first, among the distinct ones; only their facts are
+    picked, by ``seq``, and joined to the narrow id numbering.
     """
     parts = []
     for check, column, dim, key in REFERENCES:
         keys = star.table(dim).select(F.col(key).alias("_key"))
-        unmatched = star.fact.join(keys, F.col(column) == F.col("_key"), "left_anti")
+        codes = star.fact.select(F.col(column).alias("_code")).distinct()
+        lost = codes.join(keys, F.col("_code") == F.col("_key"), "left_anti")
+        unmatched = star.fact.join(lost, F.col(column).eqNullSafe(F.col("_code")), "left_semi")
         parts.append(
             unmatched.select("seq", F.lit(check).alias("check_type"), F.col(column).alias("code"))
         )

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from statstar.operators.ordering import dense_ids, exclusive_scan, previous_values, running_max_before
+from statstar.operators.ordering import dense_ids, exclusive_scan, previous_values, running_max_before, running_sum
 
 WIDTH = 7
 
@@ -97,3 +97,18 @@ def test_order_operators_on_generated_rows(spark, seqs, hot, width):
     want = {r.seq: r.p for r in df.select("seq", F.lag("value").over(w).alias("p")).collect()}
     got = {r.seq: r.prev_value for r in previous_values(df, ["k"], ["year"], "seq", ["value"], width=width).collect()}
     assert got == want
+
+
+def test_sparse_sequences_are_numbered(spark):
+    rng = random.Random(4)
+    seqs = sorted(rng.sample(range(-(2**61), 2**61), 300))
+    df = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    got = {r.seq: r.id for r in dense_ids(df, "seq", "id").collect()}
+    assert got == {s: k for k, s in enumerate(seqs, 1)}
+
+
+def test_running_sum_matches_a_window(spark):
+    df = _df(spark).withColumn("one", F.col("value").isNotNull().cast("int"))
+    got = {r.seq: r.total for r in running_sum(df, ["k"], "seq", "one", "total", width=WIDTH).collect()}
+    w = Window.partitionBy("k").orderBy("seq")
+    assert got == {r.seq: r.total for r in df.select("seq", F.sum("one").over(w).alias("total")).collect()}
