@@ -17,8 +17,9 @@ _LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ʯ"
 _NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 _SPACES = "\t-\r \x85\xa0"
 
-# Texts with other characters are split by the tokenizers library itself.
-_OTHER = re.compile("[^\x00-ʯ]")
+# Texts with other characters are split by the tokenizers library itself.  Two letters
+# within the range count as others, since their lower-case forms lie beyond it.
+_OTHER = re.compile("[^\x00-ʯ]|[ȺȾ]")
 
 BYTE_LEVEL = re.compile(
     f" ?[{_LETTERS}]+| ?[{_NUMBERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
@@ -99,9 +100,8 @@ class ByteLevelSplitter:
 class WordEndVocabulary:
     """A lower-casing BPE vocabulary with word ends, looked up piece by piece.
 
-    ``total(memo, text)`` helpers are left to callers: ``pieces`` gives the
-    pieces of a text, or None where the library has to encode it as a whole
-    (special tokens inside, or characters that its normaliser may recompose).
+    ``pieces`` gives the pieces of a text, or None where special tokens inside
+    leave it to the library to encode the text as a whole.
     """
 
     def __init__(self, path: str):
@@ -114,8 +114,11 @@ class WordEndVocabulary:
         self._special = re.compile("|".join(re.escape(t.content) for t in added) or "(?!)")
 
     def pieces(self, text: str) -> list[str] | None:
-        if _OTHER.search(text) or self._special.search(text):
+        if self._special.search(text):
             return None
+        if _OTHER.search(text):
+            text = self._library.normalizer.normalize_str(text)
+            return [text[start:end] for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(text)]
         return WORD_END.findall(text.lower())
 
     def ids_of_piece(self, piece: str) -> list[int]:

@@ -1,12 +1,14 @@
 """Token counts of texts without making their ids.
 
-The length of a text in tokens is the sum, over its pre-tokens, of the tokens
-each of them takes.  Every task counts a distinct pre-token once and joins the
-counts to the pre-tokens of its documents in memory, so nothing is shuffled.
+The length of a text in tokens is the sum, over its distinct pre-tokens, of the
+tokens each of them takes times its frequency in the text.  Every process works
+out a distinct pre-token once and joins these counts to the frequencies of its
+documents in memory, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
 
 import pandas as pd
@@ -29,7 +31,7 @@ class TokenCounter:
         pieces = self._vocabulary.pieces(text or "")
         if pieces is None:
             return len(self._vocabulary.ids_of_text(text))
-        return sum(map(self._counts.__getitem__, pieces))
+        return sum(times * self._counts[piece] for piece, times in Counter(pieces).items())
 
 
 @cache

@@ -65,6 +65,13 @@ def test_token_counts_equal_the_library(docs):
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), n, n > 10)
 
 
+def test_every_character_counts_as_in_the_library():
+    library, own = Tokenizer.from_file(WORDS), token_counts.TokenCounter(WORDS)
+    for code in [*range(0xD800), *range(0xE000, 0x11000), *range(0x1F300, 0x1FA00)]:
+        text = f"{chr(code)}'s 12{chr(code)} a{chr(code)}b"
+        assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids), hex(code)
+
+
 @pytest.mark.parametrize("n", [0, 1, 59, 61, 511, 512, 513, 5000])
 @pytest.mark.parametrize("top", [1, 2, 300, 49408, 2**33, 2**63])
 def test_packing_round_trip(n, top):
@@ -91,3 +98,9 @@ def test_empty_tables(docs):
     assert bpe.round_trip(none, BYTES).count() == 0
     assert token_counts.count_tokens(none, WORDS).count() == 0
     assert token_files.tokenize_to_files(none, WORDS).count() == 0
+
+
+def test_columns_of_ids_decode_to_their_texts(docs):
+    encoded = bpe.encode_texts(docs.where("doc_id < 15"), BYTES)
+    rows = encoded.select("doc_id", bpe.decode_ids("ids", BYTES).alias("text")).collect()
+    assert {r.doc_id: r.text for r in rows} == {k: text or "" for k, text in enumerate(ODD_TEXTS)}
