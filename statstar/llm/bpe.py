@@ -9,6 +9,7 @@ ids, in time linear in the piece's length.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from array import array
 from functools import cache
@@ -182,12 +183,21 @@ def decode_ids(ids: Column | str, path: str) -> Column:
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
     """Encode and decode every document; digests of both sides and the token count.
 
-    Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.
+    Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.  Ids and decoded texts
+    stay inside the task that makes them.
     """
-    encoded = encode_texts(docs, path)
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"),
-    )
+
+    def digest_batches(batches):
+        for batch in batches:
+            rows = []
+            for text in batch.column(1).to_pylist():
+                ids = encoder(path).encode(text or "")
+                decoded = decoder(path).decode(ids).encode()
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+            sizes, of_ids, of_texts = zip(*rows) if rows else ((), (), ())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(digest_batches, schema)

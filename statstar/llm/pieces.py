@@ -19,7 +19,7 @@ _SPACES = "\t-\r \x85\xa0"
 
 # Texts with other characters are split by the tokenizers library itself.  Two letters
 # within the range count as others, since their lower-case forms lie beyond it.
-_OTHER = re.compile("[^\x00-ʯ]|[ȺȾ]")
+_OTHER = re.compile("[^\x00-ȹȻ-Ƚȿ-ʯ]")
 
 BYTE_LEVEL = re.compile(
     f" ?[{_LETTERS}]+| ?[{_NUMBERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
