@@ -106,8 +106,9 @@ def _phrase_pattern(phrase: str) -> str:
 
 def _phrase_starts(text: Column, phrase: str) -> Column:
     """Word numbers, from 0, at which a phrase starts."""
-    before = lambda span: F.substring(text, F.lit(1), span["start"])
-    return F.transform(match_spans(text, F.lit(_phrase_pattern(phrase))), lambda s: F.regexp_count(before(s), F.lit(_WORD)))
+    # A phrase begins and ends with whole words, so the words of the parts add up.
+    words = lambda part: F.regexp_count(part, F.lit(_WORD))
+    return F.transform(match_spans(text, F.lit(_phrase_pattern(phrase)), measure=words), lambda s: s["start"])
 
 
 def _signatures(text: Column) -> Column:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statstar.llm.spans import match_spans
+from statstar.llm.spans import bound, match_spans, pages, part_of, scan
 from statstar.session import new_work_dir
 
 # A private key from its BEGIN to its END line.  Without an END line before the next
@@ -81,17 +81,19 @@ def described(findings: Column) -> Column:
 
 def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     """The text with ``mark`` in place of every finding; overlapping ones become one."""
-    start = F.struct(F.lit(0).alias("reached"), F.array().cast("array<string>").alias("parts"))
 
-    def cut(kept: Column, f: Column) -> Column:
-        between = F.substring(text, kept["reached"] + 1, f["start"] - kept["reached"])
-        parts = F.when(f["start"] >= kept["reached"], F.concat(kept["parts"], F.array(between, F.lit(mark))))
-        return F.struct(
-            F.greatest(kept["reached"], f["end"]).alias("reached"), parts.otherwise(kept["parts"]).alias("parts")
-        )
+    none = F.array().cast("array<string>")
 
-    rest = lambda kept: F.concat(F.array_join(kept["parts"], ""), F.substring(text, kept["reached"] + 1, F.length(text)))
-    return F.aggregate(findings, start, cut, rest)
+    def redacted(paged: Column) -> Column:
+        def cut(reached: Column, f: Column) -> tuple[Column, Column]:
+            between = part_of(text, paged, reached, f["start"])
+            parts = F.when(f["start"] >= reached, F.array(between, F.lit(mark))).otherwise(none)
+            return F.greatest(reached, f["end"]), parts
+
+        rest = lambda kept: F.concat(F.array_join(kept["found"], ""), F.substring(text, kept["state"] + 1, F.length(text)))
+        return bound(scan(findings, F.lit(0), none, cut), rest)
+
+    return F.when(text.isNotNull(), bound(pages(text), redacted))
 
 
 def scan_unseen(docs: DataFrame, ledger: str) -> None:
