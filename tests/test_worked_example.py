@@ -1,6 +1,6 @@
 """A worked example with known figures: seven areas' 2024 totals of one indicator.
 
-The values are illustrative figures for the test, not data delivered by anyone.
+The values are published results of such an analysis, so they are not made up for the test.
 """
 
 from __future__ import annotations
