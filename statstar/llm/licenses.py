@@ -1,18 +1,20 @@
 """License detection by ordered signature rules, with Spark's own functions.
 
-A text is searched only if it holds a keyword, and then only with the rules of
-the keywords it holds.  Rules have three strengths: identifiers, grants and
-mere names.  A match inside one of a stronger rule says nothing new and is
-dropped.
+Each signature is tried only on texts that hold one of its keywords.  Signatures
+have three strengths: identifiers, notices and mere names.  A match inside one
+of the same or a greater strength says nothing new and is dropped, so that the
+terms of a versioned license aren't also taken for those of any version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statstar.llm.license_signatures import CONFIDENCE, NO_LICENSE, Signature, mentions, notices, pattern
 from statstar.llm.spans import match_spans
 
 # Words are runs of letters, digits and anything beyond ASCII.
@@ -28,76 +30,9 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# License families: label, a keyword every match holds (lower case), how texts
-# name it, and its identifiers.
-FAMILIES = [
-    ("mit", "mit", r"mit(?: \(expat\))?", r"MIT"),
-    ("apache-2", "apache", r"apache(?: software)?(?: license,?)?(?: version)? ?v?2(?:\.0)?", r"Apache-2\.0"),
-    ("apache-1", "apache", r"apache(?: software)?(?: license,?)?(?: version)? ?v?1\.[01]", r"Apache-1\.[01]"),
-    ("gpl-2", "g", r"(?:gnu )?(?:general public license|gpl),?(?: version)? ?v?2(?:\.0)?", r"GPL-2\.0(?:-only|-or-later|\+)?"),
-    ("gpl-3", "g", r"(?:gnu )?(?:general public license|gpl),?(?: version)? ?v?3(?:\.0)?", r"GPL-3\.0(?:-only|-or-later|\+)?"),
-    ("lgpl-2", "l", r"(?:gnu )?(?:lesser general public license|lgpl),?(?: version)? ?v?2(?:\.[01])?", r"LGPL-2\.[01](?:-only|-or-later|\+)?"),
-    ("lgpl-3", "l", r"(?:gnu )?(?:lesser general public license|lgpl),?(?: version)? ?v?3(?:\.0)?", r"LGPL-3\.0(?:-only|-or-later|\+)?"),
-    ("agpl-3", "a", r"(?:gnu )?(?:affero general public license|agpl),?(?: version)? ?v?3(?:\.0)?", r"AGPL-3\.0(?:-only|-or-later|\+)?"),
-    ("bsd-2", "bsd", r"(?:simplified bsd|freebsd|(?:2|two)[ -]clause bsd|bsd 2[ -]clause)", r"BSD-2-Clause"),
-    ("bsd-3", "bsd", r"(?:new bsd|modified bsd|(?:3|three)[ -]clause bsd|bsd 3[ -]clause)", r"BSD-3-Clause"),
-    ("bsd-4", "bsd", r"(?:original bsd|(?:4|four)[ -]clause bsd|bsd 4[ -]clause)", r"BSD-4-Clause"),
-    ("isc", "isc", r"isc", r"ISC"),
-    ("mpl-1", "m", r"(?:mozilla public license|mpl),?(?: version)? ?v?1\.[01]", r"MPL-1\.[01]"),
-    ("mpl-2", "m", r"(?:mozilla public license|mpl),?(?: version)? ?v?2(?:\.0)?", r"MPL-2\.0"),
-    ("epl-1", "e", r"(?:eclipse public license|epl),?(?: version)? ?v?1(?:\.0)?", r"EPL-1\.0"),
-    ("epl-2", "e", r"(?:eclipse public license|epl),?(?: version)? ?v?2(?:\.0)?", r"EPL-2\.0"),
-    ("eupl", "eu", r"(?:european union public licen[cs]e|eupl)(?:,? ?v?1\.[0-2])?", r"EUPL-1\.[0-2]"),
-    ("cddl", "cddl", r"cddl(?: ?v?1\.[01])?", r"CDDL-1\.[01]"),
-    ("artistic-2", "artistic", r"artistic license(?: version)? ?2(?:\.0)?", r"Artistic-2\.0"),
-    ("zlib", "zlib", r"zlib(?:/libpng)?", r"Zlib"),
-    ("boost-1", "boost", r"boost software license(?:,? ?(?:version)? ?1\.0)?", r"BSL-1\.0"),
-    ("unlicense", "unlicense", r"unlicense", r"Unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl", r"WTFPL"),
-    ("ofl-1", "o", r"(?:sil open font license|ofl)(?:,? ?(?:version)? ?1\.1)?", r"OFL-1\.1"),
-    ("odbl", "o", r"(?:open database license|odbl)(?: ?v?1\.0)?", r"ODbL-1\.0"),
-    ("python", "python", r"(?:psf|python software foundation) license(?: version 2)?", r"(?:PSF|Python)-2\.0"),
-    ("ruby", "ruby", r"ruby license", r"Ruby"),
-    ("postgresql", "postgresql", r"postgresql license", r"PostgreSQL"),
-    ("ms-pl", "m", r"(?:microsoft public license|ms-pl)", r"MS-PL"),
-    ("cc0", "c", r"(?:cc0(?:[ -]1\.0)?|creative commons zero)", r"CC0-1\.0"),
-    ("cc-by", "c", r"(?:cc[ -]by|creative commons attribution)(?:[ -][1-4]\.\d)?(?![ -](?:nc|sa|nd|non|share|no))", r"CC-BY-[1-4]\.\d"),
-    ("cc-by-sa", "c", r"(?:cc[ -]by[ -]sa|creative commons attribution[ -]share-?alike)(?:[ -][1-4]\.\d)?", r"CC-BY-SA-[1-4]\.\d"),
-    ("cc-by-nd", "c", r"(?:cc[ -]by[ -]nd|creative commons attribution[ -]noderiv\w*)(?:[ -][1-4]\.\d)?", r"CC-BY-ND-[1-4]\.\d"),
-    ("cc-by-nc", "c", r"(?:cc[ -]by[ -]nc|creative commons attribution[ -]non-?commercial)(?:[ -][1-4]\.\d)?(?![ -](?:sa|nd|share|noder))", r"CC-BY-NC-[1-4]\.\d"),
-    ("cc-by-nc-sa", "c", r"(?:cc[ -]by[ -]nc[ -]sa|creative commons attribution[ -]non-?commercial[ -]share-?alike)(?:[ -][1-4]\.\d)?", r"CC-BY-NC-SA-[1-4]\.\d"),
-    ("cc-by-nc-nd", "c", r"(?:cc[ -]by[ -]nc[ -]nd|creative commons attribution[ -]non-?commercial[ -]noderiv\w*)(?:[ -][1-4]\.\d)?", r"CC-BY-NC-ND-[1-4]\.\d"),
-    ("all-rights-reserved", "rights", r"all rights reserved", r"LicenseRef-Proprietary"),
-    ("public-domain", "public domain", r"public domain", r"LicenseRef-PublicDomain"),
-]
-
-# How each strength words its match around a name or identifier, strongest first,
-# with the confidence it gives.
-_TEMPLATES = [
-    (1.0, [r"SPDX-License-Identifier: ?{id}"]),
-    (0.9, [
-        r"(?:licensed|released|distributed|published|available|provided) under(?: the)?(?: terms of)?(?: the)? {name}(?: licen[cs]e)?",
-        r"(?:subject to|governed by|covered by)(?: the)?(?: terms of)?(?: the)? {name}(?: licen[cs]e)?",
-        r"licen[cs]e: ?{name}(?: licen[cs]e)?",
-    ]),
-    (0.5, [r"(?:the )?{name} licen[cs]e(?:[sd]\b)?", r"licen[cs]ed? (?:as|is|of)(?: the)? {name}"]),
-]
-
-# A text without any of these holds no match of any rule; the plain
-# words are quick to look for and rule out most texts.
-_QUICK = ("licen", "under", "subject", "governed", "covered", "cc")
-_ANY = r"(?i)licen[cs]e|(?:available|provided|published|released|distributed)\s+under|subject\s+to|(?:governed|covered)\s+by|cc[^0-9A-Za-z]+by"
-
-
-def signature_rules() -> list[tuple[str, int, float, str, str]]:
-    """All rules: label, strength (0 strongest), confidence, keyword, pattern."""
-    rules = []
-    for strength, (confidence, templates) in enumerate(_TEMPLATES):
-        for label, keyword, name, identifier in FAMILIES:
-            for template in templates:
-                words = template.format(name=f"(?:{name})", id=f"(?:{identifier})").replace(" ?", r"\s*").replace(" ", r"\s+")
-                rules.append((label, strength, confidence, keyword, rf"(?i){_STARTS}{words}{_ENDS}"))
-    return rules
+# Without any of these a text names no license, though it may hold a notice.
+_MENTION_WORDS = ("licen", "under", "subject", "governed", "covered")
+_MENTION = r"licen[cs]e|(?:available|provided|published|released|distributed|issued|offered)[^0-9a-z]+under|subject[^0-9a-z]+to|(?:governed|covered)[^0-9a-z]+by"
 
 
 def _phrase_pattern(phrase: str) -> str:
@@ -111,45 +46,57 @@ def _phrase_starts(text: Column, phrase: str) -> Column:
     return F.transform(match_spans(text, F.lit(_phrase_pattern(phrase)), measure=words), lambda s: s["start"])
 
 
-def _signatures(text: Column) -> Column:
-    """Labels of the rules that match, without weaker matches inside stronger ones, and the best confidence."""
-    rules = F.array(*[
-        F.struct(*[F.lit(value).alias(name) for name, value in zip(("label", "strength", "confidence", "keyword", "pattern"), rule)])
-        for rule in signature_rules()
+def _matching(lowered: Column, signatures: list[Signature]) -> Column:
+    """Label, strength and pattern of the signatures that match, each tried only if a keyword occurs."""
+    groups: dict[str, list[Column]] = {}
+    for signature in signatures:
+        wording = pattern(signature.wording)
+        rule = F.struct(
+            F.lit(signature.label).alias("label"), F.lit(signature.strength).alias("strength"), F.lit(wording).alias("pattern")
+        )
+        groups.setdefault(signature.keywords, []).append(F.when(lowered.rlike(wording), rule))
+    none = F.array().cast("array<struct<label:string,strength:int,pattern:string>>")
+    return F.concat(*[
+        F.when(_holds_any(lowered, keywords.split("|")), F.array_compact(F.array(*rules))).otherwise(none)
+        for keywords, rules in groups.items()
     ])
-    lowered = F.lower(text)
-    matches = F.flatten(F.transform(
-        F.filter(rules, lambda rule: F.contains(lowered, rule["keyword"])),
-        lambda rule: F.transform(match_spans(text, rule["pattern"]), lambda span: F.struct(
-            span["start"].alias("start"), (-span["end"]).alias("until"), rule["strength"].alias("strength"),
-            rule["label"].alias("label"), rule["confidence"].alias("confidence"),
-        )),
-    ))
-    # In order of start, a match lies inside a stronger one if one before it reaches as far.
+
+
+def _holds_any(text: Column, words: Iterable[str]) -> Column:
+    return reduce(Column.__or__, [F.contains(text, F.lit(word)) for word in words])
+
+
+def _labels(lowered: Column, rules: Column) -> Column:
+    """Labels and confidence of the rules' matches, without those inside a match of the same or a greater strength."""
+    matches = F.flatten(F.transform(rules, lambda rule: F.transform(
+        match_spans(lowered, rule["pattern"]),
+        lambda span: F.struct(
+            span["start"].alias("start"), (-span["end"]).alias("until"),
+            rule["strength"].alias("strength"), rule["label"].alias("label"),
+        ),
+    )))
+    # In order of start, and the longest first, a match lies inside another if one before it reaches as far.
+    strengths = sorted(CONFIDENCE)
     empty = F.struct(
-        F.lit(0).alias("identifiers"), F.lit(0).alias("grants"),
+        F.array(*[F.lit(0) for _ in strengths]).alias("reached"),
         F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("confidence"),
     )
+    confidence = F.array(*[F.lit(CONFIDENCE[strength]) for strength in strengths])
 
     def add(kept: Column, match: Column) -> Column:
         end, strength = -match["until"], match["strength"]
-        inside = ((strength > 0) & (end <= kept["identifiers"])) | ((strength > 1) & (end <= kept["grants"]))
+        inside = end <= kept["reached"][strength]
+        reached = F.transform(kept["reached"], lambda r, k: F.when(k >= strength, F.greatest(r, end)).otherwise(r))
+        skipped = inside | (match["label"] == NO_LICENSE)
         return F.struct(
-            F.when(strength == 0, F.greatest(kept["identifiers"], end)).otherwise(kept["identifiers"]).alias("identifiers"),
-            F.when(strength == 1, F.greatest(kept["grants"], end)).otherwise(kept["grants"]).alias("grants"),
-            F.when(inside, kept["labels"]).otherwise(F.array_union(kept["labels"], F.array(match["label"]))).alias("labels"),
-            F.when(inside, kept["confidence"]).otherwise(F.greatest(kept["confidence"], match["confidence"])).alias("confidence"),
+            reached.alias("reached"),
+            F.when(skipped, kept["labels"]).otherwise(F.array_union(kept["labels"], F.array(match["label"]))).alias("labels"),
+            F.when(skipped, kept["confidence"]).otherwise(F.greatest(kept["confidence"], confidence[strength])).alias("confidence"),
         )
 
     return F.aggregate(F.array_sort(matches), empty, add)
 
 
-def _searched(text: Column) -> Column:
-    lowered = F.lower(text)
-    quick = [F.contains(lowered, F.lit(word)) for word in _QUICK]
-    return reduce(Column.__or__, quick) & text.rlike(_ANY)
-
-
 def license_scan(docs: DataFrame) -> DataFrame:
     """Licenses that every document names.
 
@@ -160,29 +107,41 @@ def license_scan(docs: DataFrame) -> DataFrame:
     kept as they are.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), _searched(text).alias("searched"))
+    texts = docs.select("doc_id", text.alias("text"), F.lower(text).alias("lowered"))
+    lowered = F.col("lowered")
+    named = _holds_any(lowered, _MENTION_WORDS) & lowered.rlike(_MENTION)
+    none = F.array().cast("array<struct<label:string,strength:int,pattern:string>>")
+    rules = F.concat(_matching(lowered, notices()), F.when(named, _matching(lowered, mentions())).otherwise(none))
     places = F.array(*[
         F.struct(F.lit(label).alias("label"), _phrase_starts(F.col("text"), phrase).alias("starts"))
         for phrase, label in PHRASES.items()
     ])
-    # A generator keeps Spark from working the findings out again for each use below.
-    findings = F.when(F.col("searched"), F.struct(places.alias("places"), _signatures(F.col("text")).alias("rules")))
-    found = texts.select(
+    phrased = _holds_any(lowered, ("licen", "cc"))
+    # Generators keep Spark from working the findings out again for each use below.
+    matched = texts.select("doc_id", "text", "lowered", F.explode(F.array(rules)).alias("rules"))
+    findings = F.struct(
+        F.when(phrased, places).alias("places"), F.when(F.size("rules") > 0, _labels(lowered, F.col("rules"))).alias("rules")
+    )
+    found = matched.select(
         "doc_id",
         F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"),
         F.explode(F.array(findings)).alias("found"),
     )
     starts = F.flatten(F.transform("found.places", lambda p: p["starts"]))
     base = F.transform(F.filter("found.places", lambda p: F.size(p["starts"]) > 0), lambda p: p["label"])
-    listed = found.select("doc_id", "n_words", "found.rules", starts.alias("starts"), base.alias("base"))
-    joined = lambda labels: F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit(""))
+    no_labels = F.array().cast("array<string>")
+    listed = found.select(
+        "doc_id", "n_words", F.coalesce(starts, F.array().cast("array<int>")).alias("starts"), F.coalesce(base, no_labels).alias("base"),
+        F.coalesce("found.rules.labels", no_labels).alias("signed"), F.coalesce("found.rules.confidence", F.lit(0.0)).alias("confidence"),
+    )
+    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     return listed.select(
         "doc_id",
         "n_words",
-        F.coalesce(F.size("starts"), F.lit(0)).cast("long").alias("n_base"),
+        F.size("starts").cast("long").alias("n_base"),
         F.array_min("starts").cast("long").alias("first_word"),
         F.array_max("starts").cast("long").alias("last_word"),
         joined(F.array_distinct("base")).alias("base_labels"),
-        joined(F.array_union("base", F.col("rules.labels"))).alias("labels"),
-        F.when(F.size("base") > 0, F.lit(1.0)).otherwise(F.coalesce("rules.confidence", F.lit(0.0))).alias("score"),
+        joined(F.array_union("base", "signed")).alias("labels"),
+        F.when(F.size("base") > 0, F.lit(1.0)).otherwise(F.col("confidence")).alias("score"),
     )
