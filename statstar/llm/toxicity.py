@@ -30,7 +30,8 @@ DECAY = 0.6  # weight of a triple for each letter it skips
 TRIPLES = 1 << 15
 ROUNDS = 5  # fits, each against more of the clean words that the last one took for toxic
 STEM = 5  # letters at the beginning of a word that its endings share
-PRIOR = 2.0  # clean texts that every word is taken to be in, besides those seen
+TELLING = 0.8  # share of toxic texts among those with an insult, at least
+LUCK = 0.1  # number of words as telling as an insult that chance alone may be expected to bring
 
 
 def _letter_table() -> np.ndarray:
@@ -153,38 +154,46 @@ def _fit_machine(positive: list[str], negative: list[str], landmarks: list[str])
     return (table @ (project @ machine[:-1])).astype(np.float32)
 
 
-def _blame(texts: np.ndarray, words: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Chance of each word to make a text toxic, from the numbers of toxic texts and their words.
-
-    ``clean`` counts the clean texts with each word.  A text is toxic if any of its
-    words makes it so.  Expectation maximisation then leaves little to words of texts
-    that others explain, and a rare insult keeps its chance where nothing else does.
-    """
-    seen = np.bincount(words, minlength=len(clean))
-    chance = seen / (seen + clean + PRIOR)
-    for _ in range(200):
-        toxic = -np.expm1(np.bincount(texts, np.log1p(-chance)[words]))
-        caused = chance[words] / np.maximum(toxic[texts], 1e-12)
-        chance = np.bincount(words, caused, len(clean)) / (seen + clean + PRIOR)
-    return chance
-
-
-def _blamed(held: pd.DataFrame) -> list[str]:
+def _blamed(held: pd.DataFrame, n_texts: int, spread: dict[int, int]) -> list[str]:
     """Units that make texts toxic, from (own: toxic text, unit, clean: clean texts with the unit).
 
-    These are all likely ones, and the likeliest of each text unless chance explains it.
+    Each toxic text blames its most telling unit: the one that chance would least
+    put into so many toxic texts.  A unit is taken if chance would hardly bring one like it
+    among all units that are in as many texts (``spread``: number of units by their
+    texts).  Then the texts that taken units explain are left out and the others
+    blame again.  So words that merely go with insults and those of wrongly labelled
+    texts stay out, and rare insults show up once the frequent ones are known.
     """
     if held.empty:
         return []
+    held = held.sort_values(["unit", "own"])
     texts = np.unique(held["own"], return_inverse=True)[1]
     numbers, names = pd.factorize(held["unit"])
     clean = np.zeros(len(names))
     clean[numbers] = held["clean"]
-    chance = _blame(texts, numbers, clean)
-    order = np.lexsort((chance[numbers], texts))
-    likeliest = numbers[order][np.append(np.diff(texts[order]) > 0, True)]
-    kept = (chance > 0.3) | (np.isin(np.arange(len(names)), likeliest) & (chance > 0.1))
-    return [str(name) for name in names[kept]]
+    among = np.bincount(numbers) + clean
+    sizes = np.array(sorted(spread))
+    as_frequent = np.cumsum([spread[size] for size in sizes[::-1]])[::-1]
+    left, taken = np.ones(texts.max() + 1, bool), np.zeros(len(names), bool)
+    while left.any():
+        bad = np.bincount(numbers[left[texts]], minlength=len(names))
+        luck = _log_chance(bad, among, left.sum() / max(n_texts, left.sum() + 1))
+        luck += np.log(as_frequent[np.searchsorted(sizes, np.maximum(bad, 1)).clip(max=len(sizes) - 1)])
+        order = np.lexsort((numbers, luck[numbers], texts))
+        best = numbers[order][np.append(True, np.diff(texts[order]) > 0)]
+        found = np.unique(best[left & (luck[best] < np.log(LUCK))])
+        if not len(found):
+            break
+        taken[found] = True
+        left[texts[taken[numbers]]] = False
+    return [str(name) for name in names[taken]]
+
+
+def _log_chance(hits: np.ndarray, tries: np.ndarray, rate: float) -> np.ndarray:
+    """Logarithm of a bound on the chance of so many hits or more, each with the given rate (Chernoff)."""
+    share = np.clip(hits / tries, rate, 1.0)
+    miss = 1 - share
+    return -tries * (share * np.log(share / rate) + miss * np.log(np.where(miss > 0, miss, 1.0) / (1 - rate)))
 
 
 def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_000, landmarks: int = 300, max_insults: int = 10_000) -> ToxicityModel:
@@ -211,8 +220,10 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 100_0
     texts = words.select("toxic", own, F.array_distinct(units).alias("units"))
     places = texts.select("toxic", "own", F.explode("units").alias("unit")).distinct().checkpoint()
     counted = places.groupBy("unit").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).checkpoint()
-    suspects = counted.where("bad > 1 AND bad > 0.5 * `all`").select("unit", (F.col("all") - F.col("bad")).alias("clean"))
-    blamed = _blamed(places.where("toxic = 1").join(suspects, "unit").select("own", "unit", "clean").toPandas())
+    suspects = counted.where(f"bad > 1 AND bad > {TELLING} * `all`").select("unit", (F.col("all") - F.col("bad")).alias("clean"))
+    spread = {r["all"]: r["count"] for r in counted.groupBy("all").count().collect()}
+    n_texts = places.agg(F.count_distinct("own")).first()[0]
+    blamed = _blamed(places.where("toxic = 1").join(suspects, "unit").select("own", "unit", "clean").toPandas(), n_texts, spread)
     told = labelled.sparkSession.createDataFrame([(unit,) for unit in blamed], "told string")
     whole = counted.where("unit LIKE '% '").withColumn("stem", F.rtrim(F.substring("unit", 1, STEM)))
     told_by = lambda part: whole.where("bad > 0.5 * `all`").join(F.broadcast(told), F.col("told") == F.col(part), "left_semi")
