@@ -94,7 +94,15 @@ class PassageIndex:
             for first, last, share in self._windows(numbers, start, int(ends[text]), self._items[item][1], offset):
                 spans[text, item][first - start, last - start] = share
         for (text, item), found in spans.items():
-            for (first, last), share in found.items():
+            # Repeated words match at several offsets, which makes one passage.
+            joined = []
+            for (first, last), share in sorted(found.items()):
+                if joined and first < joined[-1][1]:
+                    start, end, best = joined[-1]
+                    joined[-1] = start, max(end, last), max(best, share)
+                else:
+                    joined.append((first, last, share))
+            for first, last, share in joined:
                 yield text, self._items[item][0], first, last - first, share
 
     @staticmethod
@@ -149,7 +157,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, item_id, first_word, n_words (place in the document, in words
     from 0) and similarity.  A passage is a run of windows of ``WINDOW`` words, at
     least ``SIMILARITY`` of them equal in place; shorter items must occur whole.
-    Null and empty texts and items have none.
+    Passages of one document and item don't overlap; those that would are joined
+    and keep the greatest similarity.  Null and empty texts and items have none, and
+    repeated documents each have their own rows.
     """
     spark = docs.sparkSession
     columns = "doc_id long, item_id long, first_word long, n_words long, similarity double"

@@ -25,6 +25,36 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_equal_all_windows(spark):
+    pick = random.Random(3)
+    words = lambda n, kinds: [f"w{pick.randrange(kinds)}" for _ in range(n)]
+    items = [words(n, 40) for n in (13, 14, 30, 60, 5)] + [["same"] * 40]
+    texts = [words(30, 40), ["same"] * 300, ["same"] * 12]
+    for _ in range(60):
+        part = list(pick.choice(items))
+        for k in range(len(part)):
+            if pick.random() < 0.1:
+                part[k] = "other"
+        texts.append(words(pick.randrange(20), 40) + part + words(pick.randrange(20), 40))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = {}
+    for r in decontaminate.benchmark_passages(docs, benchmark).collect():
+        places = set(range(r.first_word, r.first_word + r.n_words))
+        assert not places & found.setdefault((r.doc_id, r.item_id), set())
+        found[r.doc_id, r.item_id] |= places
+    expected = {}
+    for k, text in enumerate(texts):
+        for j, item in enumerate(items):
+            width = min(13, len(item))
+            needed = 11 if len(item) >= 13 else width
+            for a in range(len(text) - width + 1):
+                for b in range(len(item) - width + 1):
+                    if sum(x == y for x, y in zip(text[a : a + width], item[b : b + width])) >= needed:
+                        expected.setdefault((k, j), set()).update(range(a, a + width))
+    assert found == expected
+
+
 def test_neighbours_against_all_products(spark):
     pick = np.random.default_rng(2)
     centres = pick.normal(size=(20, 16))
