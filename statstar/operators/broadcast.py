@@ -8,7 +8,8 @@ broadcasts a side whose estimated size is under
 file size), and adaptive execution re-plans a shuffle join as a broadcast
 once the exact size of a shuffled side is known.  A side beyond the
 threshold, such as an area dimension that grows with the data, stays a
-shuffle join.  Only tables whose size is fixed in code get an explicit hint.
+shuffle join.  Only tables whose size is fixed in code, and those with one
+short row per split of the input files, get an explicit hint.
 """
 
 from __future__ import annotations

@@ -107,8 +107,9 @@ def with_source_order(df: DataFrame) -> DataFrame:
         "_file", "_block", "_first_row", "_offset"
     )
     seq = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + F.lit(1)
+    # One short row per split, of which the driver keeps a list anyway: the lines stay where they are.
     return (
-        located.join(offsets, ["_file", "_block"], "inner")
+        located.join(F.broadcast(offsets), ["_file", "_block"], "inner")
         .withColumn("src_seq", seq.cast("long"))
         .drop("_file", "_block", "_row", "_first_row", "_offset")
     )
