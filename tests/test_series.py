@@ -10,7 +10,8 @@ import pytest
 import feeds
 from statstar.operators import ordering
 from statstar.operators.clean import kept_lines, parse_observations
-from statstar.operators.history import as_of, observation_history
+from statstar.operators.history import as_of, observation_history, versions_in_one_pass
+from statstar.operators.ordering import dense_ids
 from statstar.operators.series import (
     income_correlation,
     indicator_correlations,
@@ -101,7 +102,7 @@ def test_history_versions(spark, monkeypatch, width):
     values = ["1", "1", "2", "2", "n/a", "-", "2", "1"]
     rows = [feeds.line(10 * k, value=v, feed_file=f"f{k}") for k, v in enumerate(values, 1)]
     rows.append(feeds.line(35, period="2024-01", value="7", feed_file="g"))  # another cell of the same year
-    history = observation_history(_observations(spark, rows))
+    history = observation_history(_observations(spark, rows), large_cell=width)
     got = sorted((r.time_period, r.version, r.value, r.valid_from, r.valid_to, r.feed_file, r.fact_count) for r in history.collect())
     assert got == [
         ("2024", 1, 1.0, 1, 3, "f1", 2), ("2024", 2, 2.0, 3, 6, "f3", 2), ("2024", 3, None, 6, 8, "f5", 2),
@@ -110,6 +111,16 @@ def test_history_versions(spark, monkeypatch, width):
     assert sorted((r.time_period, r.value) for r in as_of(history, 5).collect()) == [("2024", 2.0), ("2024-01", 7.0)]
 
 
+def test_history_shuffles_facts_of_small_cells_once(spark):
+    values = {2000 + k: str(k) for k in range(40)}
+    observations = _observations(spark, _series(values) + _series(values, 50))
+    facts = dense_ids(observations, "src_seq").localCheckpoint()
+    plan = versions_in_one_pass(facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    got = versions_in_one_pass(facts).where("time_period = '2007'").first()
+    assert (got.version, got.value, got.valid_to, got.fact_count) == (1, 7.0, None, 2)
+
+
 def test_no_observations(spark):
     none = _observations(spark, [feeds.line(1)]).where("false")
     assert observation_history(none).count() == 0
