@@ -92,6 +92,16 @@ def _with_markers(rows: DataFrame, markers: DataFrame, marker_values: dict[str,
     return rows.withColumn("_marker", F.lit(1)).unionByName(filled)
 
 
+def _by_chunk(rows: DataFrame) -> DataFrame:
+    """Spread the rows over all shuffle partitions, chunks kept whole.
+
+    Rows in arrival order compress very well.  Left to itself, adaptive execution
+    joins partitions by their compressed size, and a task then sorts many times
+    the memory that this size suggests.  A number given here is kept.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_chunk")
+
+
 def dense_ids(
     df: DataFrame, seq_col: str = "src_seq", id_col: str = "id", width: int = CHUNK_WIDTH
 ) -> DataFrame:
@@ -211,7 +221,7 @@ def running_max_before(
     carry = exclusive_scan(chunk_max, "_chunk", "_chunk_max", "max", "_carry").select(
         "_chunk", "_carry"
     )
-    unioned = _with_markers(chunked, carry, {value_col: F.col("_carry")})
+    unioned = _by_chunk(_with_markers(chunked, carry, {value_col: F.col("_carry")}))
     before = Window.partitionBy("_chunk").orderBy("_marker", seq_col).rowsBetween(
         Window.unboundedPreceding, -1
     )

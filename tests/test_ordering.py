@@ -112,3 +112,10 @@ def test_running_sum_matches_a_window(spark):
     got = {r.seq: r.total for r in running_sum(df, ["k"], "seq", "one", "total", width=WIDTH).collect()}
     w = Window.partitionBy("k").orderBy("seq")
     assert got == {r.seq: r.total for r in df.select("seq", F.sum("one").over(w).alias("total")).collect()}
+
+
+def test_chunks_are_spread_over_all_shuffle_partitions(spark):
+    df = spark.range(200).select(F.col("id").alias("seq"), F.col("id").alias("value"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions > 1
+    assert running_max_before(df, "seq", "value", "m", width=WIDTH).rdd.getNumPartitions() == partitions
