@@ -118,7 +118,7 @@ def dense_ids(
         "_chunk", "_offset"
     )
     rows = chunked.withColumn("_offset", F.lit(None).cast("long"))
-    unioned = _with_markers(rows, offsets, {})
+    unioned = _by_chunk(_with_markers(rows, offsets, {}))
     in_chunk = Window.partitionBy("_chunk").orderBy("_marker", seq_col)
     numbered = unioned.withColumn("_base", F.first("_offset").over(in_chunk)).withColumn(
         "_pos", F.row_number().over(in_chunk) - 1

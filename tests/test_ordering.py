@@ -118,4 +118,5 @@ def test_chunks_are_spread_over_all_shuffle_partitions(spark):
     df = spark.range(200).select(F.col("id").alias("seq"), F.col("id").alias("value"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions > 1
+    assert dense_ids(df, "seq", "id", width=WIDTH).rdd.getNumPartitions() == partitions
     assert running_max_before(df, "seq", "value", "m", width=WIDTH).rdd.getNumPartitions() == partitions
