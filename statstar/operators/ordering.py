@@ -20,9 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statstar.session import shared_dir
+
 # Width of a sequence chunk: the most rows one window partition may hold.
 CHUNK_WIDTH = 1 << 16
 
+# Rows that a task sorts on average, and the most where that would take too many partitions.
+ROWS_PER_TASK = 1 << 17
+MOST_ROWS_PER_TASK = 1 << 20
+
 # Chunks summarised by one row of the next level when scanning the chunk table, and
 # levels below the top one.  Chunk numbers of 64-bit sequences have at most 47 bits,
 # so no task scans more than 1 << 16 rows, however sparse the sequence is.
@@ -92,14 +98,26 @@ def _with_markers(rows: DataFrame, markers: DataFrame, marker_values: dict[str,
     return rows.withColumn("_marker", F.lit(1)).unionByName(filled)
 
 
-def _by_chunk(rows: DataFrame) -> DataFrame:
-    """Spread the rows over all shuffle partitions, chunks kept whole.
+def _stored(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """The chunk table, computed once and kept in the checkpoint folder, and the sum of its ``_rows``."""
+    shared_dir(chunks.sparkSession)
+    chunks = chunks.checkpoint()
+    return chunks, chunks.agg(F.sum("_rows")).first()[0] or 0
+
+
+def _by_chunk(rows: DataFrame, count: int) -> DataFrame:
+    """Spread ``count`` rows over partitions that don't grow with their number, chunks kept whole.
 
     Rows in arrival order compress very well.  Left to itself, adaptive execution
     joins partitions by their compressed size, and a task then sorts many times
-    the memory that this size suggests.  A number given here is kept.
+    the memory that this size suggests.  A number given here is kept.  Up to
+    ``spark.shuffle.sort.bypassMergeThreshold`` partitions, tasks write rows as they
+    read them; for more, they first gather them in memory, so that comes last.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_chunk")
+    conf = rows.sparkSession.conf
+    wanted = max(int(conf.get("spark.sql.shuffle.partitions")), -(-count // ROWS_PER_TASK))
+    ungathered = int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return rows.repartition(max(1, min(wanted, ungathered), -(-count // MOST_ROWS_PER_TASK)), "_chunk")
 
 
 def dense_ids(
@@ -107,18 +125,18 @@ def dense_ids(
 ) -> DataFrame:
     """Number the rows 1..N densely in ``seq_col`` order (``seq_col`` unique, non-null).
 
-    Rows are counted per chunk (a partial aggregate over one narrow column),
+    Rows are counted per chunk at once (a partial aggregate over one narrow column),
     the counts become running offsets over the chunk table, and each chunk's
     offset joins its rows as a marker row.  One window per chunk then gives
     every row its offset plus its position.
     """
     chunked = df.withColumn("_chunk", chunk_of(seq_col, width))
-    counts = chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_rows"))
+    counts, count = _stored(chunked.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_rows")))
     offsets = exclusive_scan(counts, "_chunk", "_rows", "sum", "_offset").select(
         "_chunk", "_offset"
     )
     rows = chunked.withColumn("_offset", F.lit(None).cast("long"))
-    unioned = _by_chunk(_with_markers(rows, offsets, {}))
+    unioned = _by_chunk(_with_markers(rows, offsets, {}), count)
     in_chunk = Window.partitionBy("_chunk").orderBy("_marker", seq_col)
     numbered = unioned.withColumn("_base", F.first("_offset").over(in_chunk)).withColumn(
         "_pos", F.row_number().over(in_chunk) - 1
@@ -217,11 +235,13 @@ def running_max_before(
     for the first row.
     """
     chunked = df.withColumn("_chunk", chunk_of(seq_col, width))
-    chunk_max = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    chunk_max, count = _stored(
+        chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"), F.count(F.lit(1)).alias("_rows"))
+    )
     carry = exclusive_scan(chunk_max, "_chunk", "_chunk_max", "max", "_carry").select(
         "_chunk", "_carry"
     )
-    unioned = _by_chunk(_with_markers(chunked, carry, {value_col: F.col("_carry")}))
+    unioned = _by_chunk(_with_markers(chunked, carry, {value_col: F.col("_carry")}), count)
     before = Window.partitionBy("_chunk").orderBy("_marker", seq_col).rowsBetween(
         Window.unboundedPreceding, -1
     )

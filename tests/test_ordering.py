@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from statstar.operators import ordering
 from statstar.operators.ordering import dense_ids, exclusive_scan, previous_values, running_max_before, running_sum
 
 WIDTH = 7
@@ -120,3 +121,16 @@ def test_chunks_are_spread_over_all_shuffle_partitions(spark):
     assert partitions > 1
     assert dense_ids(df, "seq", "id", width=WIDTH).rdd.getNumPartitions() == partitions
     assert running_max_before(df, "seq", "value", "m", width=WIDTH).rdd.getNumPartitions() == partitions
+
+
+def test_larger_tables_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    df = spark.range(400).select(F.col("id").alias("seq"), F.col("id").alias("value"))
+    numbered = dense_ids(df, "seq", "id", width=WIDTH)
+    assert numbered.rdd.getNumPartitions() == 40
+    assert running_max_before(df, "seq", "value", "m", width=WIDTH).rdd.getNumPartitions() == 40
+    assert {r.seq: r.id for r in numbered.collect()} == {k: k + 1 for k in range(400)}
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
+    assert dense_ids(df, "seq", "id", width=WIDTH).rdd.getNumPartitions() == 200
+    monkeypatch.setattr(ordering, "MOST_ROWS_PER_TASK", 1)
+    assert dense_ids(df, "seq", "id", width=WIDTH).rdd.getNumPartitions() == 400
