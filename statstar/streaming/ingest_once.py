@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from statstar.operators.clean import FACT_COLUMNS, fact_projection
+from statstar.operators.clean import FACT_COLUMNS, KEPT_CODE, fact_projection
 from statstar.sources.commits import publish, published
 from statstar.streaming.feed_stream import MAX_FILES_PER_TRIGGER, StreamPaths, kept_stream, quarantine_rows
 
@@ -33,6 +33,12 @@ _MARKER = "batch long, attempt string"
 # Most files of a batch that are looked up by name among the loaded rows; beyond, all rows are read.
 _NAMED_FILES = 1000
 
+# Most replaced rows that are sent to every task when rows are read; beyond, all rows are shuffled.
+_SENT_REPLACED = 100_000
+
+# Cells of a delivered line that neither its fact nor its quarantined row needs.
+_UNUSED = ("extracted_at", "wealth_quintile", "residence", "unit_measure", KEPT_CODE)
+
 
 def _committed(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame | None:
     """Rows under ``folder`` of all published batches; None before the first."""
@@ -46,6 +52,8 @@ def _committed(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFram
 def _current(rows: DataFrame) -> DataFrame:
     """Loaded rows without those that a later row replaces."""
     replaced = rows.where("replaces IS NOT NULL").select(*LINE, F.col("replaces").alias("src_seq"))
+    if replaced.limit(_SENT_REPLACED + 1).count() <= _SENT_REPLACED:
+        replaced = F.broadcast(replaced)
     return rows.join(replaced, [*LINE, "src_seq"], "left_anti").drop("replaces")
 
 
@@ -59,7 +67,8 @@ def _new_lines(kept: DataFrame, loaded: DataFrame | None) -> DataFrame:
     files = [r.feed_file for r in first.select("feed_file").distinct().limit(_NAMED_FILES + 1).collect()]
     if len(files) <= _NAMED_FILES:
         loaded = loaded.where(F.col("feed_file").isin(files))
-    known = _current(loaded).select(*LINE, F.col("src_seq").alias("replaces"))
+    # A row is only ever replaced by one with a lower src_seq, so the lowest is the one that counts.
+    known = loaded.groupBy(*LINE).agg(F.min("src_seq").alias("replaces"))
     return first.join(known, list(LINE), "left").where("replaces IS NULL OR src_seq < replaces")
 
 
@@ -97,7 +106,7 @@ def start_ingest_once(
     otherwise it keeps polling for new files.  One query at a time may write to
     ``paths``.
     """
-    kept = kept_stream(spark, source_dir, schema, catalog, max_files_per_trigger)
+    kept = kept_stream(spark, source_dir, schema, catalog, max_files_per_trigger).drop(*_UNUSED)
     writer = kept.writeStream.foreachBatch(lambda rows, batch: _load_batch(rows, batch, paths)).option(
         "checkpointLocation", os.path.join(paths.checkpoints, "stream")
     )

@@ -57,6 +57,25 @@ def test_lines_count_once_and_the_lowest_sequence_wins(spark):
     assert [r.src_seq for r in read_quarantine_once(spark, feed.paths).collect()] == [13]
 
 
+def test_few_replaced_rows_leave_the_facts_in_place(spark, monkeypatch):
+    feed = Delivery(spark)
+    for line in ((9, 1, "9"), (8, 2, "8"), (5, 1, "5"), (3, 1, "3")):
+        feed.land(line)
+        feed.ingest()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for facts and replaced rows of large files
+    try:
+        plan = read_facts_once(spark, feed.paths)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        assert feed.facts() == [(1, 3, 3.0), (2, 8, 8.0)]
+        monkeypatch.setattr(ingest_once, "_SENT_REPLACED", 1)  # more are replaced than may be sent
+        plan = read_facts_once(spark, feed.paths)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert feed.facts() == [(1, 3, 3.0), (2, 8, 8.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_stopped_batch_is_repeated(spark, monkeypatch):
     feed = Delivery(spark)
     feed.land((1, 1, "1"))
